@@ -413,3 +413,36 @@ def system_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def export_enhanced_json(spark: SparkSession, base_dir: str, n: int | None = 3) -> DataFrame:
     return er.export_enhanced_json(_enh(spark, base_dir), n)
+
+
+# ---------------------------------------------------------------- streaming
+def _stream_root(spark: SparkSession, name: str) -> str:
+    import uuid
+
+    from tillroll.session import scratch_path
+
+    return scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
+
+
+def stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest the landing table read as a stream of arrival batches."""
+    from tillroll.streaming.ingest import run_stream_ingest
+
+    t = _t(spark, base_dir)
+    return run_stream_ingest(spark, t.base_dir, t.store_registry, _stream_root(spark, "stream-ingest"), glob="receipt_landing.parquet")
+
+
+def stream_job_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Settle OCR job statuses from the status feed read as a stream."""
+    from tillroll.streaming.job_status import run_job_status
+
+    t = _t(spark, base_dir)
+    return run_job_status(spark, t.base_dir, _stream_root(spark, "job-status"), glob="ocr_status_feed.parquet")
+
+
+def request_rate_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clients over the request limits, from the request log read as a stream."""
+    from tillroll.streaming.rate_audit import run_rate_audit
+
+    t = _t(spark, base_dir)
+    return run_rate_audit(spark, t.base_dir, _stream_root(spark, "rate-audit"), glob="request_log.parquet")
