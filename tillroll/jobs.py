@@ -446,3 +446,12 @@ def request_rate_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
     t = _t(spark, base_dir)
     return run_rate_audit(spark, t.base_dir, _stream_root(spark, "rate-audit"), glob="request_log.parquet")
+
+
+# ---------------------------------------------------------------- learned categories
+def learn_item_categories(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Train on supplied item labels and predict a category for every distinct stored item name."""
+    from tillroll.operators.learn import learn_item_categories as _learn
+
+    t = _t(spark, base_dir)
+    return _learn(t.core_receipt_items, t.label_feed, model_path)
