@@ -4,8 +4,9 @@ Stored payloads (``llm_processed_data``) are normalized documents. When their
 ``rawData.result`` is an object it is the OCR result as is; otherwise the
 document's ``receipt`` is converted into the same result shape with the
 converter's fallbacks ("else" also applies to 0 and empty values). The payload
-is parsed once into a VARIANT, so values keep their JSON identity (``9.48``
-versus ``"$9.48"``) for the cases where that matters.
+is parsed once with an explicit schema whose leaves are VARIANT values, so
+values keep their JSON identity (``9.48`` versus ``"$9.48"``) where that
+matters, without re-encoding whole documents.
 
 Enrichment is rule based: chain rules for stores, keyword classes for items,
 total- and size-based basket insights, and a completeness / confidence score.
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.amounts import cents, leading_number
 from tillroll.functions.rules import chain_match, item_class, nutrition_of
 from tillroll.functions.text import empty_to_null
-from tillroll.session import materialize
+from tillroll.session import materialize, spread
 
 DEFAULT_CONVERTED_CONFIDENCE = 0.9
 DEFAULT_OCR_CONFIDENCE = 0.8
@@ -75,32 +76,52 @@ def _js_number(x: Column) -> Column:
     return F.when(t == "", F.lit(0)).otherwise(t.try_cast("decimal(38,10)"))
 
 
-def _raw_lines(raw: Column) -> Column:
+_V_LINE = (
+    "struct<desc:variant,descClean:variant,qty:variant,price:variant,lineTotal:variant,unit:variant,confidence:variant>"
+)
+_V_RESULT = (
+    "struct<establishment:variant,date:variant,dateISO:variant,total:variant,subTotal:variant,tax:variant,"
+    "currency:variant,establishmentConfidence:variant,totalConfidence:variant,dateConfidence:variant,"
+    "addressNorm:struct<city:variant,state:variant,postcode:variant>,customFields:struct<URL:variant>,"
+    f"lineItems:array<{_V_LINE}>>"
+)
+_V_ITEM = (
+    "struct<name:variant,quantity:variant,unitPrice:variant,price:variant,unit_price:variant,totalPrice:variant,"
+    "total:variant,line_total:variant,unit:variant,confidence:variant>"
+)
+# Stored payloads parsed once; leaves stay VARIANT so numbers and strings keep their JSON identity.
+STORED_PAYLOAD_DDL = (
+    "confidence variant, receipt struct<merchant:variant,date:variant,time:variant,total:variant,subtotal:variant,"
+    f"tax:variant,items:array<{_V_ITEM}>>, rawData struct<result:{_V_RESULT}>"
+)
+
+
+def _raw_lines(lines: Column) -> Column:
     return F.transform(
-        _v(raw, "$.lineItems", "array<variant>"),
+        lines,
         lambda x: F.struct(
-            _v(x, "$.desc", "string").alias("desc"),
-            _v(x, "$.descClean", "string").alias("descClean"),
-            _v(x, "$.qty", "string").alias("qty"),
-            _v(x, "$.price", "string").alias("price"),
-            _v(x, "$.lineTotal", "string").alias("lineTotal"),
-            F.to_json(_v(x, "$.lineTotal")).alias("lineTotal_json"),
-            _v(x, "$.unit", "string").alias("unit"),
-            _v(x, "$.confidence", "string").alias("confidence"),
+            _text(x["desc"]).alias("desc"),
+            _text(x["descClean"]).alias("descClean"),
+            _text(x["qty"]).alias("qty"),
+            _text(x["price"]).alias("price"),
+            _text(x["lineTotal"]).alias("lineTotal"),
+            F.to_json(x["lineTotal"]).alias("lineTotal_json"),
+            _text(x["unit"]).alias("unit"),
+            _text(x["confidence"]).alias("confidence"),
         ),
     ).cast(f"array<{LINE_TYPE}>")
 
 
-def _converted_lines(receipt: Column) -> Column:
+def _converted_lines(items: Column) -> Column:
     def one(x: Column, i: Column) -> Column:
-        name = F.coalesce(_text(_first_truthy(_v(x, "$.name"))), F.concat(F.lit("Item "), (i + 1).cast("string")))
-        qty_v = _first_truthy(_v(x, "$.quantity"))
-        product = _js_number(_v(x, "$.unitPrice")) * F.coalesce(_js_number(qty_v), F.lit(1))
-        chosen = _first_truthy(_v(x, "$.totalPrice"), _v(x, "$.total"), _v(x, "$.line_total"))
+        name = F.coalesce(_text(_first_truthy(x["name"])), F.concat(F.lit("Item "), (i + 1).cast("string")))
+        qty_v = _first_truthy(x["quantity"])
+        product = _js_number(x["unitPrice"]) * F.coalesce(_js_number(qty_v), F.lit(1))
+        chosen = _first_truthy(x["totalPrice"], x["total"], x["line_total"])
         product_ok = F.coalesce(product != 0, F.lit(False))
         total_text = F.when(chosen.isNotNull(), _text(chosen)).when(product_ok, _num_text(product)).otherwise(F.lit("0"))
         total_json = F.when(chosen.isNotNull(), F.to_json(chosen)).when(product_ok, _num_text(product)).otherwise(F.lit("0"))
-        price = _first_truthy(_v(x, "$.unitPrice"), _v(x, "$.price"), _v(x, "$.unit_price"))
+        price = _first_truthy(x["unitPrice"], x["price"], x["unit_price"])
         return F.struct(
             name.alias("desc"),
             name.alias("descClean"),
@@ -108,11 +129,10 @@ def _converted_lines(receipt: Column) -> Column:
             F.coalesce(_text(price), F.lit("0")).alias("price"),
             total_text.alias("lineTotal"),
             total_json.alias("lineTotal_json"),
-            F.coalesce(_text(_first_truthy(_v(x, "$.unit"))), F.lit("each")).alias("unit"),
-            F.coalesce(_text(_first_truthy(_v(x, "$.confidence"))), F.lit(str(DEFAULT_CONVERTED_CONFIDENCE))).alias("confidence"),
+            F.coalesce(_text(_first_truthy(x["unit"])), F.lit("each")).alias("unit"),
+            F.coalesce(_text(_first_truthy(x["confidence"])), F.lit(str(DEFAULT_CONVERTED_CONFIDENCE))).alias("confidence"),
         )
 
-    items = _v(receipt, "$.items", "array<variant>")
     return F.coalesce(F.transform(items, one), F.array()).cast(f"array<{LINE_TYPE}>")
 
 
@@ -123,49 +143,57 @@ def unified_results(receipts: DataFrame) -> DataFrame:
     the enrichment needs. Payloads that are not objects appear in
     :func:`unify_errors` instead.
     """
-    v = F.col("v")
-    raw = _v(v, "$.rawData.result")
-    receipt = _v(v, "$.receipt")
-    is_raw = _is_object(raw)
-    c = _first_truthy(_v(v, "$.confidence"))
-    conf = F.coalesce(_v(c, "$", "string"), F.lit(str(DEFAULT_CONVERTED_CONFIDENCE)))
-    date_v = _first_truthy(_v(receipt, "$.date"))
+    p = F.col("llm_processed_data")
+    parsed = (
+        spread(receipts.filter(F.col("status") == "completed"))
+        .filter(F.json_object_keys(p).isNotNull())
+        .select(
+            F.col("id").alias("receipt_id"), "user_id", "store_id", "total_amount", "created_at",
+            F.from_json(p, STORED_PAYLOAD_DDL).alias("d"),
+        )
+    )
+    d = F.col("d")
+    raw = d["rawData"]["result"]
+    receipt = d["receipt"]
+    c = _first_truthy(d["confidence"])
+    conf = F.coalesce(_text(c), F.lit(str(DEFAULT_CONVERTED_CONFIDENCE)))
+    date_v = _first_truthy(receipt["date"])
 
-    def amount(path: str) -> Column:
-        return F.coalesce(_text(_first_truthy(_v(receipt, path))), F.lit("0"))
+    def amount(field: str) -> Column:
+        return F.coalesce(_text(_first_truthy(receipt[field])), F.lit("0"))
 
-    def amount_json(path: str) -> Column:
-        return F.coalesce(F.to_json(_first_truthy(_v(receipt, path))), F.lit("0"))
+    def amount_json(field: str) -> Column:
+        return F.coalesce(F.to_json(_first_truthy(receipt[field])), F.lit("0"))
 
     raw_struct = F.struct(
-        _v(raw, "$.establishment", "string").alias("establishment"),
-        _v(raw, "$.date", "string").alias("date"),
-        _v(raw, "$.dateISO", "string").alias("dateISO"),
-        _v(raw, "$.total", "string").alias("total"),
-        F.to_json(_v(raw, "$.total")).alias("total_json"),
-        _v(raw, "$.subTotal", "string").alias("subTotal"),
-        _v(raw, "$.tax", "string").alias("tax"),
-        _v(raw, "$.currency", "string").alias("currency"),
-        _v(raw, "$.establishmentConfidence", "string").alias("establishmentConfidence"),
-        _v(raw, "$.totalConfidence", "string").alias("totalConfidence"),
-        _v(raw, "$.dateConfidence", "string").alias("dateConfidence"),
-        _v(raw, "$.addressNorm.city", "string").alias("city"),
-        _v(raw, "$.addressNorm.state", "string").alias("state"),
-        _v(raw, "$.addressNorm.postcode", "string").alias("postcode"),
-        _v(raw, "$.customFields.URL", "string").alias("url"),
-        _raw_lines(raw).alias("lineItems"),
+        _text(raw["establishment"]).alias("establishment"),
+        _text(raw["date"]).alias("date"),
+        _text(raw["dateISO"]).alias("dateISO"),
+        _text(raw["total"]).alias("total"),
+        F.to_json(raw["total"]).alias("total_json"),
+        _text(raw["subTotal"]).alias("subTotal"),
+        _text(raw["tax"]).alias("tax"),
+        _text(raw["currency"]).alias("currency"),
+        _text(raw["establishmentConfidence"]).alias("establishmentConfidence"),
+        _text(raw["totalConfidence"]).alias("totalConfidence"),
+        _text(raw["dateConfidence"]).alias("dateConfidence"),
+        _text(raw["addressNorm"]["city"]).alias("city"),
+        _text(raw["addressNorm"]["state"]).alias("state"),
+        _text(raw["addressNorm"]["postcode"]).alias("postcode"),
+        _text(raw["customFields"]["URL"]).alias("url"),
+        _raw_lines(raw["lineItems"]).alias("lineItems"),
     )
     converted_struct = F.struct(
-        F.coalesce(_text(_first_truthy(_v(receipt, "$.merchant"))), F.lit(UNKNOWN_STORE)).alias("establishment"),
+        F.coalesce(_text(_first_truthy(receipt["merchant"])), F.lit(UNKNOWN_STORE)).alias("establishment"),
         _text(date_v).alias("date"),
         F.when(
             date_v.isNotNull(),
-            F.concat(_text(date_v), F.lit("T"), F.coalesce(_text(_first_truthy(_v(receipt, "$.time"))), F.lit("00:00:00"))),
+            F.concat(_text(date_v), F.lit("T"), F.coalesce(_text(_first_truthy(receipt["time"])), F.lit("00:00:00"))),
         ).alias("dateISO"),
-        amount("$.total").alias("total"),
-        amount_json("$.total").alias("total_json"),
-        amount("$.subtotal").alias("subTotal"),
-        amount("$.tax").alias("tax"),
+        amount("total").alias("total"),
+        amount_json("total").alias("total_json"),
+        amount("subtotal").alias("subTotal"),
+        amount("tax").alias("tax"),
         F.lit("USD").alias("currency"),
         conf.alias("establishmentConfidence"),
         conf.alias("totalConfidence"),
@@ -174,28 +202,20 @@ def unified_results(receipts: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("state"),
         F.lit(None).cast("string").alias("postcode"),
         F.lit(None).cast("string").alias("url"),
-        _converted_lines(receipt).alias("lineItems"),
+        _converted_lines(receipt["items"]).alias("lineItems"),
     )
-    return (
-        receipts.filter(F.col("status") == "completed")
-        .select(
-            F.col("id").alias("receipt_id"), "user_id", "store_id", "total_amount", "created_at",
-            F.try_parse_json(F.col("llm_processed_data")).alias("v"),
-        )
-        .filter(_is_object(v))
-        .select(
-            "receipt_id", "user_id", "store_id", "total_amount", "created_at",
-            F.when(is_raw, F.lit("raw")).otherwise(F.lit("converted")).alias("source"),
-            F.when(is_raw, raw_struct).otherwise(converted_struct).alias("R"),
-        )
+    is_raw = raw.isNotNull()
+    return parsed.select(
+        "receipt_id", "user_id", "store_id", "total_amount", "created_at",
+        F.when(is_raw, F.lit("raw")).otherwise(F.lit("converted")).alias("source"),
+        F.when(is_raw, raw_struct).otherwise(converted_struct).alias("R"),
     )
 
 
 def unify_errors(receipts: DataFrame) -> DataFrame:
     """Completed receipts whose payload cannot be unified, with the reason."""
     p = F.col("llm_processed_data")
-    v = F.try_parse_json(p)
-    return receipts.filter((F.col("status") == "completed") & ~_is_object(v)).select(
+    return receipts.filter((F.col("status") == "completed") & F.json_object_keys(p).isNull()).select(
         F.col("id").alias("receipt_id"),
         F.when(p.isNull(), F.lit("No TabScanner data found in input"))
         .otherwise(F.lit("payload is not a JSON object")).alias("error"),

@@ -42,16 +42,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster that setting names shared storage every executor can reach. It
-    is only filled in here when the session has none (local runs and tests),
-    with a fresh folder of this process.
+    On a cluster that setting names shared storage every executor can reach,
+    and it is only read here. When a session has none (local runs, tests), a
+    fresh folder of this process is used instead.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not current:
-        current = tempfile.mkdtemp(prefix="tillroll-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(current)
+        existing = sc.getCheckpointDir()
+        current = existing if existing else tempfile.mkdtemp(prefix="tillroll-ckpt-")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(current)
     return current
 
 
@@ -69,3 +70,16 @@ def materialize(df, eager: bool = True):
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=eager)
+
+
+def spread(df):
+    """Spread an input with fewer partitions than cores before CPU-heavy per-row work.
+
+    A small table stored as one Parquet row group is read by one task; JSON
+    parsing on it would then use a single core. Large inputs already have at
+    least one partition per core, and are returned unchanged (no shuffle).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

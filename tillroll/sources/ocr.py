@@ -106,7 +106,9 @@ def read_ocr_payloads(landing: DataFrame) -> DataFrame:
     Repeats are kept; ``reject_reason`` is set exactly for rejected files, so
     accepted plus rejected rows equal the input.
     """
-    parsed = with_reply(landing)
+    from tillroll.session import spread
+
+    parsed = with_reply(spread(landing))
     return parsed.select(
         "receipt_id",
         "created_at",
