@@ -174,3 +174,21 @@ def test_total_discrepancy_flags(spark):
     f = ops.total_discrepancies(norm).collect()[0]
     assert f["total_overridden"] and f["subtotal_mismatch"] and f["total_mismatch"]
     assert f["total_amount"] == Decimal("9.00")
+
+
+def test_text_field_extraction(spark):
+    from tillroll.operators.text_fields import extract_text_fields
+
+    # Invented receipt texts.
+    texts = {
+        "a": "TARGET\n123 Main St\nBananas $2.99\nTotal $2.99",
+        "b": "WALMART\nSubtotal $23.95 Tax $1.92 TOTAL $25.87\n2025-10-15 and 10/16/2025",
+        "c": "  \n555-0100\n12 Elm Street\nStore Name\nTOTAL: 3.10\n11/21/25",
+        "d": "   ",
+    }
+    rows = [(k, {"success": True, "rawText": v, "receipt": {"merchant": None, "items": []}}, 0, k) for k, v in texts.items()]
+    got = {r["receipt_id"]: r for r in extract_text_fields(landing(spark, rows)).collect()}
+    assert set(got) == {"a", "b", "c"}
+    assert (got["a"]["merchant"], got["a"]["total"], got["a"]["tax"], got["a"]["date_text"]) == ("TARGET", Decimal("2.99"), None, None)
+    assert (got["b"]["total"], got["b"]["tax"], got["b"]["date_text"]) == (Decimal("25.87"), Decimal("1.92"), "2025-10-15")
+    assert (got["c"]["merchant"], got["c"]["total"], got["c"]["date_text"]) == ("Store Name", Decimal("3.10"), "11/21/25")

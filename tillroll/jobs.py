@@ -455,3 +455,18 @@ def learn_item_categories(spark: SparkSession, base_dir: str, model_path: str |
 
     t = _t(spark, base_dir)
     return _learn(t.core_receipt_items, t.label_feed, model_path)
+
+
+# ---------------------------------------------------------------- raw text and routing
+def extract_text_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merchant, total, tax and date recovered from the raw text of wrapped replies."""
+    from tillroll.operators.text_fields import extract_text_fields as _extract
+
+    return _extract(_t(spark, base_dir).receipt_landing)
+
+
+def route_ocr_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ready, failed or pending route of every landed reply."""
+    from tillroll.operators.text_fields import route_ocr_responses as _route
+
+    return _route(_t(spark, base_dir).receipt_landing)
