@@ -150,18 +150,26 @@ def mean_confidence(R: Column, default: float) -> Column:
     return F.when(F.size(present) > 0, total / F.size(present)).otherwise(F.lit(default))
 
 
+CORE_COLUMNS = [
+    "receipt_id", "user_id", "created_at", "source_file", "status", "merchant", "receipt_date", "has_line_array",
+    "items", "item_sum", "ocr_total", "rc_subtotal", "rc_tax", "rc_total", "ocr_text", "confidence",
+    "terminal", "done_reply", "processing_errors", "warnings",
+]
+
+
 def normalize_replies(landing: DataFrame, dedupe: bool = True) -> DataFrame:
     """Parse, clean, reconcile, render and validate landed replies, one row per receipt.
 
-    Returns every accepted (JSON object) receipt with internal columns used by
-    the downstream views: ``R``, ``items`` (kept lines), ``has_line_array``,
+    Returns every accepted (JSON object) receipt with the columns used by the
+    downstream views (:data:`CORE_COLUMNS`): ``items`` (kept lines), ``has_line_array``,
     ``item_sum``, ``ocr_total``, ``rc_subtotal``/``rc_tax``/``rc_total``
     (reconciled, before status), ``ocr_text``, ``confidence``, ``terminal``,
     ``status``, ``processing_errors`` and ``warnings``. Rejected payloads are
     left out; see :func:`tillroll.sources.ocr.payload_rejects`.
     """
-    base = latest_per_receipt(landing) if dedupe else landing
-    df = with_reply(base).filter(F.col("shape") != "rejected")
+    from tillroll.session import spread
+
+    df = with_reply(spread(landing)).withColumn("payload_hash", F.xxhash64("payload"))
     R = F.col("R")
     df = (
         df.withColumn("merchant", blank_to_null(R["establishment"]))
@@ -225,7 +233,7 @@ def normalize_replies(landing: DataFrame, dedupe: bool = True) -> DataFrame:
             )
         ),
     ).otherwise(empty)
-    return (
+    df = (
         df.withColumn("terminal", done | failed_reply)
         .withColumn("done_reply", done)
         .withColumn("processing_errors", errors)
@@ -236,14 +244,15 @@ def normalize_replies(landing: DataFrame, dedupe: bool = True) -> DataFrame:
             .when(done, F.when(F.size(F.col("processing_errors")) > 0, F.lit("failed")).otherwise(F.lit("completed")))
             .otherwise(F.lit("processing")),
         )
+        .select(*CORE_COLUMNS, "shape", "payload_hash")
     )
+    # De-duplicate the cleaned rows, not the raw JSON: the shuffle on receipt_id then moves
+    # only the cleaned columns, and parsing runs where the data already lives.
+    if dedupe:
+        df = latest_per_receipt(df)
+    return df.filter(F.col("shape") != "rejected").drop("shape", "payload_hash")
 
 
-CORE_COLUMNS = [
-    "receipt_id", "user_id", "created_at", "source_file", "status", "merchant", "receipt_date", "has_line_array",
-    "items", "item_sum", "ocr_total", "rc_subtotal", "rc_tax", "rc_total", "ocr_text", "confidence",
-    "terminal", "done_reply", "processing_errors", "warnings",
-]
 
 
 def core_frame(landing: DataFrame, dedupe: bool = True) -> DataFrame:

@@ -92,11 +92,18 @@ def reject_reason(payload: Column, shape: Column) -> Column:
 def latest_per_receipt(landing: DataFrame) -> DataFrame:
     """Keep the newest landed row per receipt_id (latest created_at, then greatest source_file).
 
-    Files delivered twice and receipts uploaded again collapse to one row. The
+    Files delivered twice and receipts uploaded again collapse to one row. Rows
+    that tie on both keys are ordered by a hash of their payload
+    (``payload_hash``, when present), so reruns pick the same row. The
     ``row_number() = 1`` filter lets Spark apply a per-partition group limit
     before the shuffle on receipt_id, so repeated copies are dropped map-side.
     """
-    w = Window.partitionBy("receipt_id").orderBy(F.col("created_at").desc(), F.col("source_file").desc())
+    order = [F.col("created_at").desc(), F.col("source_file").desc()]
+    if "payload_hash" in landing.columns:
+        order.append(F.col("payload_hash").desc())
+    elif "payload" in landing.columns:
+        order.append(F.xxhash64("payload").desc())
+    w = Window.partitionBy("receipt_id").orderBy(*order)
     return landing.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
