@@ -145,7 +145,7 @@ def unified_results(receipts: DataFrame) -> DataFrame:
     """
     p = F.col("llm_processed_data")
     parsed = (
-        spread(receipts.filter(F.col("status") == "completed"))
+        spread(receipts.filter(F.col("status") == "completed"), "id")
         .filter(F.json_object_keys(p).isNotNull())
         .select(
             F.col("id").alias("receipt_id"), "user_id", "store_id", "total_amount", "created_at",

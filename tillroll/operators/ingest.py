@@ -169,7 +169,7 @@ def normalize_replies(landing: DataFrame, dedupe: bool = True) -> DataFrame:
     """
     from tillroll.session import spread
 
-    df = with_reply(spread(landing)).withColumn("payload_hash", F.xxhash64("payload"))
+    df = with_reply(spread(landing, "receipt_id")).withColumn("payload_hash", F.xxhash64("payload"))
     R = F.col("R")
     df = (
         df.withColumn("merchant", blank_to_null(R["establishment"]))

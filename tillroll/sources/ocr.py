@@ -115,7 +115,7 @@ def read_ocr_payloads(landing: DataFrame) -> DataFrame:
     """
     from tillroll.session import spread
 
-    parsed = with_reply(spread(landing))
+    parsed = with_reply(spread(landing, "receipt_id"))
     return parsed.select(
         "receipt_id",
         "created_at",
