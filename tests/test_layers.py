@@ -168,3 +168,15 @@ def test_snapshots_never_overwrite(spark):
     v2 = sinks.write_snapshot(sinks.read_snapshot(spark, root).union(spark.range(3, 5)), root)
     assert (v1, v2) == (1, 2)
     assert sinks.read_snapshot(spark, root).count() == 5 and sinks.read_snapshot(spark, root, 1).count() == 3
+
+
+def test_top_items_overall_all_ranks(spark, small_dir):
+    from tillroll.plans import flat_reports
+
+    layer = flat_reports.flat_layer(Tables(spark, small_dir).receipt_landing)
+    everything = flat_reports.top_items_overall(layer, None).orderBy("rank").collect()
+    top10 = flat_reports.top_items_overall(layer, 10).orderBy("rank").collect()
+    assert [r["rank"] for r in everything] == list(range(1, len(everything) + 1))
+    assert [tuple(r) for r in everything[:10]] == [tuple(r) for r in top10]
+    prices = [r["item_price"] for r in everything]
+    assert prices == sorted(prices, reverse=True)
