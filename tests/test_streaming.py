@@ -68,3 +68,29 @@ def test_rate_audit_stream_equals_batch(spark):
     want = sra.request_rate_audit(t.request_log)
     assert_same(rows(got.collect()), rows(want.collect()))
     assert got.count() > 0
+
+
+def test_job_status_ignores_events_after_settlement(spark):
+    import datetime as dt
+
+    root = tempfile.mkdtemp(prefix="tillroll-late-")
+    src = os.path.join(root, "events")
+    t0 = dt.datetime(2025, 1, 1, 12, 0, 0)
+    schema = sjs.EVENT_SCHEMA
+    # Invented events: r1 completes; r2 times out; much later an extra reply for r1 and traffic that moves time on.
+    batches = [
+        [(1, "r1", t0, "uploaded", None), (2, "r1", t0 + dt.timedelta(seconds=20), "done", None),
+         (3, "r2", t0, "uploaded", None)],
+        [(4, "r3", t0 + dt.timedelta(hours=3), "uploaded", None)],
+        [(5, "r1", t0 + dt.timedelta(hours=3, seconds=5), "failed", "late"), (6, "r4", t0 + dt.timedelta(hours=6), "uploaded", None)],
+    ]
+    for i, b in enumerate(batches):
+        spark.createDataFrame(b, schema).coalesce(1).write.parquet(os.path.join(src, f"part{i:03d}"))
+    out = os.path.join(root, "out")
+    q = sjs.start_job_status_stream(spark, src + "/part*", out, os.path.join(root, "ckpt"), max_files_per_trigger=1)
+    q.awaitTermination()
+    emitted = spark.read.schema(sjs.OUTPUT_SCHEMA).parquet(out).collect()
+    ids = sorted(r["receipt_id"] for r in emitted)
+    assert ids == ["r1", "r2", "r3"]
+    r1 = [r for r in emitted if r["receipt_id"] == "r1"][0]
+    assert r1["final_status"] == "completed"

@@ -37,7 +37,9 @@ MSG_UNKNOWN = "Unknown error"
 
 EVENT_SCHEMA = "event_id long, receipt_id string, ts timestamp, status string, message string"
 OUTPUT_SCHEMA = "receipt_id string, started_at timestamp, final_status string, decided_at timestamp, message string"
-STATE_SCHEMA = "up_ts long, any_ts long, t_ts long, t_id long, t_status string, t_msg string"
+STATE_SCHEMA = "up_ts long, any_ts long, t_ts long, t_id long, t_status string, t_msg string, settled boolean"
+# A settled receipt is remembered this long (event time) so that later events for it change nothing.
+HOLD_SETTLED_SECONDS = 24 * 3600
 
 
 def _norm(status):
@@ -70,7 +72,7 @@ def settle_job_status(events: DataFrame) -> DataFrame:
 
 
 def _decide(receipt_id: str, st: tuple) -> pd.DataFrame:
-    up_ts, any_ts, t_ts, _t_id, t_status, t_msg = st
+    up_ts, any_ts, t_ts, _t_id, t_status, t_msg = st[:6]
     started = up_ts if up_ts is not None else any_ts
     deadline = started + TIMEOUT_SECONDS * 1_000_000
     if t_ts is not None and t_ts <= deadline:
@@ -85,33 +87,62 @@ def _decide(receipt_id: str, st: tuple) -> pd.DataFrame:
     return df
 
 
+_TERMINAL = ("done", "failed", "error")
+_EMPTY = pd.DataFrame({c: pd.Series(dtype="object") for c in ["receipt_id", "started_at", "final_status", "decided_at", "message"]})
+
+
 def _settle_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Fold a receipt's new events into its state; emit the decision once the state times out.
+
+    After the decision the receipt stays in state as settled (for
+    ``HOLD_SETTLED_SECONDS`` of event time), so later events are ignored and
+    the receipt is emitted exactly once.
+    """
     (receipt_id,) = key
     if state.hasTimedOut:
         st = state.get
-        state.remove()
+        if st[6]:
+            state.remove()
+            yield _EMPTY
+            return
+        state.update(st[:6] + (True,))
+        started = st[0] if st[0] is not None else st[1]
+        hold_until = (started + (TIMEOUT_SECONDS + HOLD_SETTLED_SECONDS) * 1_000_000) // 1000 + 1
+        state.setTimeoutTimestamp(max(hold_until, state.getCurrentWatermarkMs() + HOLD_SETTLED_SECONDS * 1000))
         yield _decide(receipt_id, st)
         return
-    up_ts, any_ts, t_ts, t_id, t_status, t_msg = state.get if state.exists else (None, None, None, None, None, None)
+    if state.exists and state.get[6]:
+        for _ in batches:
+            pass
+        yield _EMPTY
+        return
+    up_ts, any_ts, t_ts, t_id, t_status, t_msg = state.get[:6] if state.exists else (None, None, None, None, None, None)
     for pdf in batches:
-        ts = pd.to_datetime(pdf["ts"]).astype("int64") // 1000
-        s = pdf["status"].fillna("").str.strip().str.lower()
-        any_min = int(ts.min())
-        any_ts = any_min if any_ts is None else min(any_ts, any_min)
-        up = ts[s == "uploaded"]
-        if len(up):
-            up_ts = int(up.min()) if up_ts is None else min(up_ts, int(up.min()))
-        term = pdf.assign(ts_us=ts, norm_status=s)[s.isin(["done", "failed", "error"])]
-        if len(term):
-            first = term.sort_values(["ts_us", "event_id"]).iloc[0]
-            cand = (int(first["ts_us"]), int(first["event_id"]))
-            if t_ts is None or cand < (t_ts, t_id):
-                msg = first["message"]
-                t_ts, t_id, t_status, t_msg = cand[0], cand[1], first["norm_status"], None if pd.isna(msg) else msg
-    state.update((up_ts, any_ts, t_ts, t_id, t_status, t_msg))
+        ts_col = pdf["ts"].to_numpy(dtype="datetime64[us]").astype("int64").tolist()
+        statuses = pdf["status"].tolist()
+        ids = pdf["event_id"].tolist()
+        msgs = pdf["message"].tolist()
+        for ts, status, eid, msg in zip(ts_col, statuses, ids, msgs):
+            s = status.strip().lower() if isinstance(status, str) else ""
+            any_ts = ts if any_ts is None or ts < any_ts else any_ts
+            if s == "uploaded" and (up_ts is None or ts < up_ts):
+                up_ts = ts
+            if s in _TERMINAL and (t_ts is None or (ts, eid) < (t_ts, t_id)):
+                t_ts, t_id, t_status, t_msg = ts, int(eid), s, msg if isinstance(msg, str) else None
+    st = (up_ts, any_ts, t_ts, t_id, t_status, t_msg, False)
     started = up_ts if up_ts is not None else any_ts
-    state.setTimeoutTimestamp((started + TIMEOUT_SECONDS * 1_000_000) // 1000 + 1)
-    yield pd.DataFrame(columns=["receipt_id", "started_at", "final_status", "decided_at", "message"])
+    deadline = (started + TIMEOUT_SECONDS * 1_000_000) // 1000 + 1
+    watermark = state.getCurrentWatermarkMs()
+    if deadline > watermark:
+        state.update(st)
+        state.setTimeoutTimestamp(deadline)
+        yield _EMPTY
+        return
+    # The watermark already passed this receipt's window: it is settled now.
+    state.update(st[:6] + (True,))
+    hold_until = (started + (TIMEOUT_SECONDS + HOLD_SETTLED_SECONDS) * 1_000_000) // 1000 + 1
+    state.setTimeoutTimestamp(max(hold_until, watermark + HOLD_SETTLED_SECONDS * 1000))
+    yield _decide(receipt_id, st)
 
 
 def job_status_stream(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
