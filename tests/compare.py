@@ -26,6 +26,8 @@ def norm(v):
         return v
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(norm(x) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(norm(x) for x in v)
     return v
