@@ -64,14 +64,16 @@ def ingest_receipts(landing: DataFrame, registry: DataFrame) -> DataFrame:
 def landing_store_spending(landing: DataFrame, registry: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Per user and store, spend and visits over completed receipts of the year before ``as_of``.
 
-    Receipts without a merchant form one NULL store per user.
+    Receipts without a merchant form one NULL store per user. The receipts are
+    reduced to (user, store) totals before anything else joins them.
     """
-    res = ingest(landing, registry)
-    scope = res.headers.filter(
-        (F.col("status") == "completed")
-        & (F.col("receipt_date") >= F.add_months(F.lit(as_of), -12))
-    )
-    named = scope.join(res.links.select("receipt_id", "store_name"), "receipt_id", "left")
+    norm = ops.core_frame(landing)
+    settled = ops.settle_headers(norm)
+    links, _ = resolve_stores(settled, registry)
+    scope = settled.filter(
+        (F.col("status") == "completed") & (F.col("receipt_date") >= F.add_months(F.lit(as_of), -12))
+    ).select("receipt_id", "user_id", "total_amount")
+    named = scope.join(links.select("receipt_id", "store_id", "store_name"), "receipt_id", "left")
     return (
         named.groupBy("user_id", "store_name")
         .agg(
