@@ -233,17 +233,23 @@ def tagged_purchases(layer: EnhancedLayer, tag: str = "organic", k: int = 10) ->
 
 
 def system_stats(layer: EnhancedLayer, core_items: DataFrame) -> DataFrame:
-    one = layer.enhanced.agg(
+    """One row of layer-wide counts; each figure is its own aggregate (scalar subqueries, no joins)."""
+    def scalar(df: DataFrame, agg) -> F.Column:
+        return df.select(agg).scalar()
+
+    stores = enrich.resolve_enhanced_stores(layer.enhanced)
+    products = dimensions.build_product_catalog(core_items, layer.receipts)
+    tags = layer.item_labels.select(F.explode("dietary_tags").alias("t"))
+    return layer.enhanced.agg(
         F.count(F.lit(1)).alias("enhanced_receipts"), F.avg("ai_confidence_score").cast("double").alias("avg_confidence")
-    )
-    n_items = layer.items.agg(F.count(F.lit(1)).alias("enhanced_items"))
-    n_stores = enrich.resolve_enhanced_stores(layer.enhanced).agg(F.count(F.lit(1)).alias("enhanced_stores"))
-    n_products = dimensions.build_product_catalog(core_items, layer.receipts).agg(F.count(F.lit(1)).alias("catalog_products"))
-    cats = layer.item_labels.agg(F.count_distinct("category").alias("unique_categories"))
-    tags = layer.item_labels.select(F.explode("dietary_tags").alias("t")).agg(F.count_distinct("t").alias("unique_dietary_tags"))
-    return one.crossJoin(n_items).crossJoin(n_stores).crossJoin(n_products).crossJoin(cats).crossJoin(tags).select(
-        "enhanced_receipts", "enhanced_items", "enhanced_stores", "catalog_products", "avg_confidence",
-        "unique_categories", "unique_dietary_tags",
+    ).select(
+        "enhanced_receipts",
+        scalar(layer.items, F.count(F.lit(1))).alias("enhanced_items"),
+        scalar(stores, F.count(F.lit(1))).alias("enhanced_stores"),
+        scalar(products, F.count(F.lit(1))).alias("catalog_products"),
+        "avg_confidence",
+        scalar(layer.item_labels, F.count_distinct("category")).alias("unique_categories"),
+        scalar(tags, F.count_distinct("t")).alias("unique_dietary_tags"),
     )
 
 

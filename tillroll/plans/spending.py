@@ -40,8 +40,12 @@ def period_start(as_of: dt.date, period: str) -> Column | None:
 
 
 def in_period(date_col: Column, as_of: dt.date, period: str) -> Column:
+    """Filter predicate for the period; a plain comparison so that Parquet scans can push it down.
+
+    NULL dates compare to NULL and are filtered out whenever a period applies.
+    """
     start = period_start(as_of, period)
-    return F.lit(True) if start is None else F.coalesce(date_col >= start, F.lit(False))
+    return F.lit(True) if start is None else date_col >= start
 
 
 def period_filter(receipts: DataFrame, as_of: dt.date = DEFAULT_AS_OF, period: str = DEFAULT_PERIOD) -> DataFrame:
