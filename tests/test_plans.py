@@ -41,3 +41,9 @@ def test_spending_reports_prune_payload_columns(spark, data_root):
         for line in plan.splitlines():
             if "FileScan parquet" in line and "core_receipts" in line:
                 assert "llm_processed_data" not in line.split("ReadSchema: ")[1], name
+
+
+@pytest.mark.parametrize("name", ["recent_receipts", "list_receipts", "top_items_per_receipt", "monthly_trend"])
+def test_per_key_top_k_is_limited_before_the_shuffle(spark, data_root, name):
+    plan = plan_text(getattr(jobs, name)(spark, str(data_root / "sf0.001")))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
