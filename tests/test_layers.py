@@ -180,3 +180,26 @@ def test_top_items_overall_all_ranks(spark, small_dir):
     assert [tuple(r) for r in everything[:10]] == [tuple(r) for r in top10]
     prices = [r["item_price"] for r in everything]
     assert prices == sorted(prices, reverse=True)
+
+
+def test_read_core_tables_accepts_both_layouts(spark, small_dir):
+    from tillroll.plans import receipts as rc
+
+    stored = Tables(spark, small_dir).core_receipts
+    live = rc.read_core_tables(stored)
+    migrated_layout = live.withColumn(
+        "processing_errors", F.when(F.col("status") == "completed", F.col("warnings")).otherwise(F.col("processing_errors"))
+    ).drop("warnings")
+    again = rc.read_core_tables(migrated_layout.withColumn("image_filename", F.lit(None).cast("string")))
+    assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, live.collect()), key=repr)
+    sample = {r["id"]: r for r in live.collect()}
+    for r in stored.collect():
+        got = sample[r["id"]]
+        text = r["processing_errors"]
+        arr = got["warnings"] if r["status"] == "completed" else got["processing_errors"]
+        if text is None or not text.strip():
+            assert arr == []
+        elif text.strip().startswith("[") and text.strip().endswith("]"):
+            assert arr == json.loads(text)
+        else:
+            assert arr == [p.strip() for p in text.split("; ")]
