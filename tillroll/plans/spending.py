@@ -199,21 +199,29 @@ class SpendingDashboard:
 def spending_dashboard(receipts: DataFrame, items: DataFrame, stores: DataFrame, categories: DataFrame,
                        account_changes: DataFrame | None = None, as_of: dt.date = DEFAULT_AS_OF,
                        period: str = DEFAULT_PERIOD, user_id: str | None = None) -> SpendingDashboard:
-    """Build the five spending views for all users (or one) over one scope definition.
+    """Build the five spending views for all users (or one) over one shared scope.
 
-    The scope's receipts are read once per view; Catalyst prunes each scan to
-    the columns that view needs. Callers that render all five views for many
-    users can persist ``receipts`` first to share the scan.
+    The scope (completed receipts in the period, only the columns the views
+    need) is computed once and persisted to the checkpoint folder; every view
+    then reads that small frame instead of re-scanning the receipts.
     """
-    users_src = account_changes if account_changes is not None else receipts.select("user_id")
+    from tillroll.session import materialize
+
     r = receipts if user_id is None else receipts.filter(F.col("user_id") == user_id)
-    summary = spending_summary(r, users_src.select("user_id") if user_id is None else r.select("user_id"), as_of, period)
+    scope = materialize(
+        dashboard_scope(r, as_of, period).select("id", "user_id", "store_id", "receipt_date", "created_at", "total_amount", "status")
+    )
+    if account_changes is not None and user_id is None:
+        users = account_changes.select("user_id").union(r.select("user_id"))
+    else:
+        users = r.select("user_id")
+    everything = "all"  # the scope is already restricted to the period
     return SpendingDashboard(
-        summary=summary,
-        by_category=spending_by_category(r, items, categories, as_of, period),
-        by_store=spending_by_store(r, stores, as_of, period),
-        trend=monthly_trend(r, as_of, period),
-        recent=recent_receipts(r, stores, as_of, period),
+        summary=spending_summary(scope, users, as_of, everything),
+        by_category=spending_by_category(scope, items, categories, as_of, everything),
+        by_store=spending_by_store(scope, stores, as_of, everything),
+        trend=monthly_trend(scope, as_of, everything),
+        recent=recent_receipts(scope, stores, as_of, everything),
     )
 
 
