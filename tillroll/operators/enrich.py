@@ -217,7 +217,7 @@ def unify_errors(receipts: DataFrame) -> DataFrame:
     p = F.col("llm_processed_data")
     return receipts.filter((F.col("status") == "completed") & F.json_object_keys(p).isNull()).select(
         F.col("id").alias("receipt_id"),
-        F.when(p.isNull(), F.lit("No TabScanner data found in input"))
+        F.when(p.isNull(), F.lit("no payload stored"))
         .otherwise(F.lit("payload is not a JSON object")).alias("error"),
     )
 
