@@ -181,7 +181,7 @@ def unified_results(receipts: DataFrame) -> DataFrame:
         _text(raw["addressNorm"]["state"]).alias("state"),
         _text(raw["addressNorm"]["postcode"]).alias("postcode"),
         _text(raw["customFields"]["URL"]).alias("url"),
-        _raw_lines(raw["lineItems"]).alias("lineItems"),
+        F.coalesce(_raw_lines(raw["lineItems"]), F.array().cast(f"array<{LINE_TYPE}>")).alias("lineItems"),
     )
     converted_struct = F.struct(
         F.coalesce(_text(_first_truthy(receipt["merchant"])), F.lit(UNKNOWN_STORE)).alias("establishment"),
