@@ -454,7 +454,8 @@ def learn_item_categories(spark: SparkSession, base_dir: str, model_path: str |
     from tillroll.operators.learn import learn_item_categories as _learn
 
     t = _t(spark, base_dir)
-    return _learn(t.core_receipt_items, t.label_feed, model_path)
+    path = model_path or _stream_root(spark, "item-category-model")
+    return _learn(t.core_receipt_items, t.label_feed, path)
 
 
 # ---------------------------------------------------------------- raw text and routing
