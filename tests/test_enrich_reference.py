@@ -87,3 +87,72 @@ def test_enhance_receipts_matches_model(spark, small_dir):
     assert set(got) == set(want)
     bad = [(k, got[k], want[k]) for k in want if got[k] != want[k]]
     assert not bad, bad[:5]
+
+
+
+# Enhanced item classes in priority order, restated for the model.
+CLASSES = [("produce", ["banana", "apple", "orange", "lettuce", "tomato", "onion", "potato", "carrot", "broccoli", "spinach"]),
+    ("dairy", ["milk", "cheese", "yogurt", "butter", "cream", "eggs"]), ("meat", ["chicken", "beef", "pork", "fish", "salmon", "turkey", "bacon"]),
+    ("bakery", ["bread", "bagel", "muffin", "croissant", "cake", "cookie"]), ("beverages", ["water", "soda", "juice", "coffee", "tea", "beer", "wine"]),
+    ("pantry", ["rice", "pasta", "cereal", "beans", "oil", "sauce", "spice"]), ("frozen", ["frozen", "ice cream", "pizza"]),
+    ("snacks", ["chips", "crackers", "nuts", "candy", "chocolate"])]
+
+
+def _cls(n):
+    low = (n or "").lower()
+    return next((c for c, kws in CLASSES if any(k in low for k in kws)), "other")
+
+
+def _text(v):
+    if v is None:
+        return None
+    return v if isinstance(v, str) else json.dumps(v)
+
+
+def _cents(x):
+    return math.floor(x * 100 + Decimal("0.5"))
+
+
+def items_model(receipts):
+    want = {}
+    for r in receipts:
+        try:
+            doc = json.loads(r["llm_processed_data"]) if r["llm_processed_data"] else None
+        except ValueError:
+            doc = None
+        if not isinstance(doc, dict):
+            continue
+        raw = (doc.get("rawData") or {}).get("result") if isinstance(doc.get("rawData"), dict) else None
+        if isinstance(raw, dict):
+            for i, x in enumerate(raw.get("lineItems") or []):
+                name = _text(x.get("descClean")) if _text(x.get("descClean")) not in (None, "") else _text(x.get("desc"))
+                q, p, lt = pf(x.get("qty")), pf(x.get("price")), pf(x.get("lineTotal"))
+                want[(r["id"], i)] = (name, (q if q else Decimal(1)).quantize(Decimal("0.001")), _cents(p) if p else None, _cents(lt) if lt is not None else 0, _cls(name))
+        else:
+            rc = doc.get("receipt") if isinstance(doc.get("receipt"), dict) else {}
+            for i, x in enumerate(rc.get("items") or []):
+                name = _text(x.get("name")) if truthy(x.get("name")) else f"Item {i + 1}"
+                qv = x.get("quantity") if truthy(x.get("quantity")) else 1
+                pv = next((x.get(k) for k in ("unitPrice", "price", "unit_price") if truthy(x.get(k))), 0)
+                tv = next((x.get(k) for k in ("totalPrice", "total", "line_total") if truthy(x.get(k))), None)
+                if tv is None:
+                    try:
+                        up = Decimal(str(x.get("unitPrice")).strip()) if isinstance(x.get("unitPrice"), (str, int, float)) and not isinstance(x.get("unitPrice"), bool) else None
+                        qn = Decimal(str(qv).strip()) if x.get("quantity") is not None else Decimal(1)
+                        prod = up * qn if up is not None else None
+                    except Exception:
+                        prod = None
+                    tv = prod if prod else 0
+                q, p, lt = pf(qv if not isinstance(qv, Decimal) else float(qv)), pf(pv), pf(tv if not isinstance(tv, Decimal) else str(tv))
+                want[(r["id"], i)] = (name, (q if q else Decimal(1)).quantize(Decimal("0.001")), _cents(p) if p else None, _cents(lt) if lt is not None else 0, _cls(name))
+    return want
+
+
+def test_enhanced_items_match_model(spark, small_dir):
+    t = Tables(spark, small_dir)
+    want = items_model(t.core_receipts.filter("status = 'completed'").collect())
+    got = {(r["receipt_id"], r["line_no"]): (r["name"], r["quantity"], r["unit_price_cents"], r["line_total_cents"], r["category"])
+           for r in jobs.enhanced_items(spark, small_dir).collect()}
+    assert set(got) == set(want)
+    bad = [(k, got[k], want[k]) for k in want if got[k] != want[k]]
+    assert not bad, bad[:5]
