@@ -156,3 +156,34 @@ def test_enhanced_items_match_model(spark, small_dir):
     assert set(got) == set(want)
     bad = [(k, got[k], want[k]) for k in want if got[k] != want[k]]
     assert not bad, bad[:5]
+
+
+def test_enhanced_stores_match_model(spark, small_dir):
+    t = Tables(spark, small_dir)
+    enh = {r["receipt_id"]: r for r in jobs.enhance_receipts(spark, small_dir).collect()}
+
+    def text(v):
+        return None if v is None else (v if isinstance(v, str) else json.dumps(v))
+
+    groups = {}
+    for r in t.core_receipts.filter("status = 'completed'").collect():
+        e = enh.get(r["id"])
+        if e is None:
+            continue
+        doc = json.loads(r["llm_processed_data"])
+        raw = (doc.get("rawData") or {}).get("result") if isinstance(doc.get("rawData"), dict) else None
+        an = raw.get("addressNorm") if isinstance(raw, dict) and isinstance(raw.get("addressNorm"), dict) else {}
+        cf = raw.get("customFields") if isinstance(raw, dict) and isinstance(raw.get("customFields"), dict) else {}
+        city = text(an.get("city")) or None
+        matched = any(c[0] in (e["store_name"] or "").lower() for c in CH)
+        chain = e["normalized_name"] if matched else e["store_name"]
+        attrs = (e["normalized_name"], city, chain, e["store_type"], e["price_range"], text(an.get("state")),
+                 text(an.get("postcode")), text(cf.get("URL")))
+        g = groups.setdefault((e["normalized_name"].lower(), city), [None, 0])
+        g[1] += 1
+        order = (r["created_at"], r["id"])
+        if g[0] is None or order < g[0][0]:
+            g[0] = (order, attrs)
+    want = sorted((v[0][1] + (v[1],) for v in groups.values()), key=repr)
+    got = sorted((tuple(r) for r in jobs.resolve_enhanced_stores(spark, small_dir).collect()), key=repr)
+    assert got == want
