@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_bpe
+from tillroll.llm import byte_bpe, license_matches
 from tillroll.sources.tables import Tables
 
 
@@ -22,3 +22,19 @@ def token_digests(spark: SparkSession, base_dir: str, ranks_path: str | None = N
     counted = encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"))
     decoded = byte_bpe.decode(counted, ranks, keep=["n_tokens", "ids_sha256"])
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def license_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licenses of every document: places where a license phrase stands, and the labels of phrases and covered notices."""
+    found = license_matches.find_licenses(Tables(spark, base_dir)["documents"])
+    base = F.array_sort(F.array_distinct("phrases.label"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.start").alias("first_word"),
+        F.array_max("phrases.start").alias("last_word"),
+        F.array_join(base, ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union("phrases.label", "spans.label")), ",").alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("spans.cover"), F.lit(0.0))).alias("score"),
+    )
