@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_bpe, license_matches
+from tillroll.llm import byte_bpe, context_tree, license_matches, quality_rules
+from tillroll.session import materialize
 from tillroll.sources.tables import Tables
 
 
@@ -38,3 +39,41 @@ def license_labels(spark: SparkSession, base_dir: str) -> DataFrame:
         F.array_join(F.array_sort(F.array_union("phrases.label", "spans.label")), ",").alias("labels"),
         F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("spans.cover"), F.lit(0.0))).alias("score"),
     )
+
+
+def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text statistics of every document and whether it is good enough to keep, by two basic limits and the learned rules."""
+    tables = Tables(spark, base_dir)
+    rules = quality_rules.learn_from(tables["documents"], tables["labels"])
+    counted = tables["documents"].select("doc_id", quality_rules.text_counts(F.col("text")).alias("counts"))
+    failed = quality_rules.failed_basics()
+    return counted.select(
+        "doc_id",
+        *(f"counts.{c}" for c in quality_rules.COUNTS[:5]),
+        failed.alias("base_failed"),
+        (~failed & quality_rules.rejected_by(rules).isNull()).alias("kept"),
+        quality_rules.rejected_by(rules).alias("rule"),
+    )
+
+
+def corpus_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language-model score of every document beside that of word frequencies alone.
+
+    Six sevenths of the documents, by a checksum of their ids, train both models;
+    the others are held out. A text is its lower-case words and its end.
+    """
+    docs = Tables(spark, base_dir)["documents"]
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    words = materialize(context_tree.count_words(docs, "text", ~held_out))
+    total, distinct = words.where("count > 0").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    scored = context_tree.score_words(words, context_tree.learn_tree(words))
+    scored = materialize(scored.withColumn("base", F.log10((F.col("count") + 1) / F.lit(float(total + distinct + 1)))))
+    return context_tree.score_texts(docs, scored).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(total).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
