@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_bpe, context_tree, license_matches, quality_rules
+from tillroll.llm import byte_bpe, context_tree, decontaminate, license_matches, quality_rules, secret_ledger
 from tillroll.session import materialize
 from tillroll.sources.tables import Tables
 
@@ -66,8 +66,8 @@ def corpus_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     words = materialize(context_tree.count_words(docs, "text", ~held_out))
     total, distinct = words.where("count > 0").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    scored = context_tree.score_words(words, context_tree.learn_tree(words))
-    scored = materialize(scored.withColumn("base", F.log10((F.col("count") + 1) / F.lit(float(total + distinct + 1)))))
+    scored = materialize(context_tree.score_words(words, context_tree.learn_tree(words)))
+    scored = materialize(context_tree.mix_whole_words(scored, total).withColumn("base", F.log10((F.col("count") + 1) / F.lit(float(total + distinct + 1)))))
     return context_tree.score_texts(docs, scored).select(
         "doc_id",
         held_out.alias("held_out"),
@@ -77,3 +77,32 @@ def corpus_scores(spark: SparkSession, base_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Benchmark words in every document, the items they come from, and whether they are enough to taint it."""
+    tables = Tables(spark, base_dir)
+    found = decontaminate.find_benchmark(tables["documents"], tables["benchmark"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        decontaminate.contaminated().alias("contaminated"),
+    )
+
+
+def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets of every document: counts and a digest of the three basic kinds, and all spans as kind:start:end."""
+    docs = Tables(spark, base_dir)["documents"]
+    ledger = materialize(secret_ledger.scan_unseen(docs))
+    basic = [r.kind for r in secret_ledger.RULES[:3]]
+    of_kinds = lambda kinds: F.filter("spans", lambda s: s.kind.isin(kinds))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
+    return secret_ledger.findings(docs, ledger).select(
+        "doc_id",
+        *(F.size(of_kinds([kind])).cast("long").alias(f"n_{kind}") for kind in basic),
+        F.sha2(written(of_kinds(basic)), 256).alias("base_sha256"),
+        written("spans").alias("spans"),
+    )
