@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_bpe, context_tree, decontaminate, license_matches, quality_rules, secret_ledger
+from tillroll.llm import byte_bpe, context_tree, decontaminate, license_matches, near_copies, quality_rules, secret_ledger
 from tillroll.session import materialize
 from tillroll.sources.tables import Tables
 
@@ -106,3 +106,9 @@ def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(written(of_kinds(basic)), 256).alias("base_sha256"),
         written("spans").alias("spans"),
     )
+
+
+def near_copy_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near copies of every document, and whether it is the one that stays."""
+    found = near_copies.group_near_copies(Tables(spark, base_dir)["documents"])
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
