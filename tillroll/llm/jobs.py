@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_bpe, context_tree, decontaminate, license_matches, near_copies, quality_rules, secret_ledger
+from tillroll.llm import (
+    byte_bpe,
+    chunk_dedup,
+    context_tree,
+    decontaminate,
+    license_matches,
+    near_copies,
+    personal_data,
+    quality_rules,
+    secret_ledger,
+    web_bundles,
+)
 from tillroll.session import materialize
 from tillroll.sources.tables import Tables
 
@@ -112,3 +123,28 @@ def near_copy_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near copies of every document, and whether it is the one that stays."""
     found = near_copies.group_near_copies(Tables(spark, base_dir)["documents"])
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what the patterns match, and all spans."""
+    found = personal_data.find_personal_data(Tables(spark, base_dir)["documents"])
+    matched = F.filter("spans", lambda s: s.matched)
+    of_kind = lambda kind: F.size(F.filter("spans", lambda s: s.matched & (s.kind == kind))).cast("long")
+    return found.select(
+        "doc_id",
+        *(of_kind(kind).alias(f"n_{kind}") for kind in personal_data.KINDS),
+        F.sha2(personal_data.written(matched), 256).alias("base_sha256"),
+        personal_data.written(F.col("spans")).alias("spans"),
+    )
+
+
+def shared_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents with a passage that another document has too, and the byte spans to cut so that one copy stays."""
+    return chunk_dedup.repeated_passages(Tables(spark, base_dir)["documents"])
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page written to web archives and read back: its payload's size and digest, and the page that holds it."""
+    records = web_bundles.choose_revisits(Tables(spark, base_dir)["pages"])
+    bundles = materialize(web_bundles.write_bundles(records))
+    return web_bundles.read_bundles(bundles, with_payload=False).select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
