@@ -43,10 +43,10 @@ def test_clean_amount_vectors(spark):
 
     from tillroll.functions.amounts import clean_amount, to_money
 
-    vals = ["$25.87", "25.87", "€15.50", "£8.99", " $12.34 ", "", "invalid", "1,234.56", "15,50", "-$3.10", "1.2.3",
-            "--5", "(5.00)", "USD 9.48", None]
-    want = ["25.87", "25.87", "15.50", "8.99", "12.34", None, None, "1234.56", "1550.00", "-3.10", "1.20", None, "5.00",
-            "9.48", None]
+    vals = ["$41.06", "7.30", "€19.05", "£2.75", " $60.18 ", "", "no sum", "1,234.56", "15,50", "-$3.10", "1.2.3",
+            "--5", "(5.00)", "USD 9.48", "1.5e-7", None]
+    want = ["41.06", "7.30", "19.05", "2.75", "60.18", None, None, "1234.56", "1550.00", "-3.10", "1.20", None, "5.00",
+            "9.48", "0.00", None]
     df = spark.createDataFrame([(v,) for v in vals], "v string")
     got = [r[0] for r in df.select(to_money(clean_amount(F.col("v")))).collect()]
     assert got == [None if w is None else Decimal(w) for w in want]
@@ -181,14 +181,37 @@ def test_text_field_extraction(spark):
 
     # Invented receipt texts.
     texts = {
-        "a": "TARGET\n123 Main St\nBananas $2.99\nTotal $2.99",
-        "b": "WALMART\nSubtotal $23.95 Tax $1.92 TOTAL $25.87\n2025-10-15 and 10/16/2025",
-        "c": "  \n555-0100\n12 Elm Street\nStore Name\nTOTAL: 3.10\n11/21/25",
+        "a": "MOOR GROCERS\n8 Quince Lane\nTurnips $4.15\nTotal $4.15",
+        "b": "HILL FOODS\nSubtotal $30.10 Tax $2.05 TOTAL $32.15\n2025-04-21 and 04/22/2025",
+        "c": "  \n555-0188\n9 Pond Street\nDale Bakery\nTOTAL: 3.10\n11/21/25",
         "d": "   ",
     }
     rows = [(k, {"success": True, "rawText": v, "receipt": {"merchant": None, "items": []}}, 0, k) for k, v in texts.items()]
     got = {r["receipt_id"]: r for r in extract_text_fields(landing(spark, rows)).collect()}
     assert set(got) == {"a", "b", "c"}
-    assert (got["a"]["merchant"], got["a"]["total"], got["a"]["tax"], got["a"]["date_text"]) == ("TARGET", Decimal("2.99"), None, None)
-    assert (got["b"]["total"], got["b"]["tax"], got["b"]["date_text"]) == (Decimal("25.87"), Decimal("1.92"), "2025-10-15")
-    assert (got["c"]["merchant"], got["c"]["total"], got["c"]["date_text"]) == ("Store Name", Decimal("3.10"), "11/21/25")
+    assert (got["a"]["merchant"], got["a"]["total"], got["a"]["tax"], got["a"]["date_text"]) == ("MOOR GROCERS", Decimal("4.15"), None, None)
+    assert (got["b"]["total"], got["b"]["tax"], got["b"]["date_text"]) == (Decimal("32.15"), Decimal("2.05"), "2025-04-21")
+    assert (got["c"]["merchant"], got["c"]["total"], got["c"]["date_text"]) == ("Dale Bakery", Decimal("3.10"), "11/21/25")
+
+
+def test_odd_numbers_spoil_only_their_own_values(spark):
+    from tillroll.operators import enrich, flat
+
+    # Made-up replies: a huge total, a barcode as quantity and a tiny quantity beside a plain receipt.
+    replies = [
+        ("huge", reply([line("A", "99999999"), line("B", "99999999")], establishment="S"), 0, "a"),
+        ("odd", reply([line("C", "2.00", qty="4006381333931"), line("D", "2.00", qty="0.0001")], establishment="S", total="9e30"), 0, "b"),
+        ("plain", reply([line("E", "2.00", qty=2)], establishment="S", total="2.00"), 0, "c"),
+    ]
+    norm = ops.normalize_replies(landing(spark, replies))
+    totals = {r.receipt_id: r.total_amount for r in ops.settle_headers(norm).collect()}
+    assert totals["huge"] is None and totals["plain"] == Decimal("2.00")
+    prices = {r.item_name: r.unit_price for r in flat.flat_items_frame(flat.results_frame(landing(spark, replies))).collect()}
+    assert prices["D"] == Decimal("20000.00") and prices["E"] == Decimal("1.00")
+    receipts = spark.createDataFrame(
+        [(i, "u1", None, "completed", Decimal(0), T0, json.dumps({"rawData": p, "receipt": {}})) for i, p, _, _ in replies],
+        "id string, user_id string, store_id string, status string, total_amount decimal(10,2), created_at timestamp, llm_processed_data string",
+    )
+    enhanced = enrich.enhanced_frame(receipts, spark.createDataFrame([], "id string, name string"))
+    quantities = {r["name"]: r["quantity"] for r in enrich.enhanced_items(enhanced).collect()}
+    assert quantities["C"] is None and quantities["E"] == 2

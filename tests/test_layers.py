@@ -25,14 +25,14 @@ def landing(spark, payloads):
 
 
 def test_classifiers_tell_apart_known_lines(spark):
-    names = ["WRAP CREAMY HUMMUS AND V", "Bottle Deposit FRIED RICE", "POTATO SWEET EACH EACH", "BLUEBERRIES OZ", "DISPOSABLE BAG FEE", None]
+    names = ["OAT MILK 1L", "BROWN RICE 2KG", "GREEN APPLE", "ZINC TABLETS", "LATE FEE", None]
     df = spark.createDataFrame([(n,) for n in names], "n string")
     got = [tuple(r) for r in df.select(item_class(F.col("n")), type_code(F.col("n")), flat_category(F.col("n"))).collect()]
     assert got == [
-        ("dairy", "MISC", "prepared_food"),
+        ("dairy", "DAIRY", "dairy"),
         ("pantry", "PANTRY", "other"),
-        ("produce", "MISC", "produce"),
-        ("other", "PROD", "produce"),
+        ("produce", "PROD", "produce"),
+        ("other", "MISC", "other"),
         ("other", "FEE", "other"),
         ("other", "MISC", "other"),
     ]
@@ -41,11 +41,11 @@ def test_classifiers_tell_apart_known_lines(spark):
 def test_flat_header_fields(spark):
     # Invented receipt in the OCR reply shape.
     result = {
-        "establishment": "  Trader Joe's #552 ", "address": "Portland (519) Marginal Way, Portland, ME 04101",
-        "dateISO": "2025-08-17T12:33:00", "total": 1, "taxes": [0.22],
-        "summaryItems": [{"desc": "TAX 1", "lineType": "Tax", "lineTotal": 0.40}, {"desc": "State tax", "lineType": "", "lineTotal": 0.22}],
+        "establishment": "  TraderJoes no 31 ", "address": "77 Quince Lane, Oldmoor, OH 44999",
+        "dateISO": "2025-02-09T08:15:30", "total": 1, "taxes": [0.31],
+        "summaryItems": [{"desc": "TAX 1", "lineType": "Tax", "lineTotal": 0.50}, {"desc": "City tax", "lineType": "", "lineTotal": 0.31}],
         "establishmentConfidence": 0.99, "totalConfidence": 0.6, "dateConfidence": 0.95,
-        "lineItems": [{"desc": "BANANA", "descClean": "", "qty": 0, "price": 0, "lineTotal": 0.29, "unit": ""}],
+        "lineItems": [{"desc": "QUINCE", "descClean": "", "qty": 0, "price": 0, "lineTotal": 0.83, "unit": ""}],
     }
     other = {"establishment": 'Joe "The" Grocer', "address": "12 Elm Road, Springfield 62704-1234", "date": "11/21/2025",
              "addressNorm": {"number": "", "street": "", "city": "", "state": "IL", "postcode": ""}}
@@ -55,16 +55,16 @@ def test_flat_header_fields(spark):
     assert set(h) == {"a", "b"}
     a, b = h["a"], h["b"]
     assert a["brand_name"] == "Trader Joes"
-    assert (a["street_number"], a["zipcode"], a["street_name"]) == ("519", "04101", "Marginal Way")
-    assert (a["tax_field_1"], a["tax_field_2"]) == (Decimal("0.22"), Decimal("0.22"))
-    assert (a["date_field"], a["time_field"]) == (dt.date(2025, 8, 17), "12:33:00")
+    assert (a["street_number"], a["zipcode"], a["street_name"]) == ("77", "44999", "Quince Lane")
+    assert (a["tax_field_1"], a["tax_field_2"]) == (Decimal("0.31"), Decimal("0.31"))
+    assert (a["date_field"], a["time_field"]) == (dt.date(2025, 2, 9), "08:15:30")
     assert a["total_price_field"] == Decimal("1.00") and a["confidence_score"] == Decimal("0.85")
     assert b["brand_name"] == "Joe The Grocer" and b["state"] == "IL" and b["city"] is None
     assert (b["street_number"], b["street_name"], b["zipcode"]) == ("12", "Elm Road", "62704-1234")
     assert b["date_field"] == dt.date(2025, 11, 21) and b["confidence_score"] == Decimal("0.85")
     items = flat.flat_items_frame(res).collect()
     assert [(i["item_name"], i["item_price"], i["quantity"], i["unit_price"], i["unit"], i["confidence"]) for i in items] == [
-        ("BANANA", Decimal("0.29"), Decimal("1.000"), Decimal("0.29"), "each", Decimal("1.00"))
+        ("QUINCE", Decimal("0.83"), Decimal("1.000"), Decimal("0.83"), "each", Decimal("1.00"))
     ]
 
 
@@ -77,7 +77,7 @@ CORE_DDL = "id string, user_id string, store_id string, status string, total_amo
 
 def test_enhanced_from_converted_payload(spark):
     # Invented normalized document without an OCR result.
-    doc = {"success": True, "confidence": 0.92, "receipt": {"merchant": "Kroger #5", "date": "2025-08-01", "total": 25.87,
+    doc = {"success": True, "confidence": 0.92, "receipt": {"merchant": "Kroger #5", "date": "2025-08-01", "total": 31.46,
            "items": [{"name": "Bananas", "quantity": 2, "unitPrice": 1.5}, {"name": "Almond Milk", "totalPrice": "3.49"},
                      {"name": "", "totalPrice": 0}]}}
     receipts = spark.createDataFrame([core_receipt("r1", doc), core_receipt("bad", None), core_receipt("arr", [1, 2])], CORE_DDL)
@@ -85,13 +85,13 @@ def test_enhanced_from_converted_payload(spark):
     u = {r["receipt_id"]: r for r in enrich.unify_payloads(enrich.unified_results(receipts)).collect()}
     assert set(u) == {"r1"}
     assert u["r1"]["source"] == "converted" and u["r1"]["establishment"] == "Kroger #5"
-    assert u["r1"]["date_iso"] == "2025-08-01T00:00:00" and u["r1"]["total"] == "25.87"
+    assert u["r1"]["date_iso"] == "2025-08-01T00:00:00" and u["r1"]["total"] == "31.46"
     assert u["r1"]["line_names"] == ["Bananas", "Almond Milk", "Item 3"]
     assert u["r1"]["line_totals"] == ["3", '"3.49"', "0"]
     e = enrich.enhanced_frame(receipts, stores)
     r = e.collect()[0]
     assert (r["normalized_name"], r["store_type"], r["price_range"]) == ("Kroger", "grocery", "mid-range")
-    assert (r["grand_total_cents"], r["shopping_category"], r["budget_category"], r["estimated_people"]) == (2587, "convenience", "moderate", 1)
+    assert (r["grand_total_cents"], r["shopping_category"], r["budget_category"], r["estimated_people"]) == (3146, "convenience", "moderate", 1)
     assert (r["data_completeness_score"], r["ai_confidence_score"]) == (100, 94)
     items = {i["line_no"]: i for i in enrich.enhanced_items(e).collect()}
     assert items[0]["line_total_cents"] == 300 and items[0]["category"] == "produce" and items[0]["nutrition_category"] == "healthy"

@@ -94,3 +94,11 @@ def test_job_status_ignores_events_after_settlement(spark):
     assert ids == ["r1", "r2", "r3"]
     r1 = [r for r in emitted if r["receipt_id"] == "r1"][0]
     assert r1["final_status"] == "completed"
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, data_root, tmp_path):
+    from tillroll import jobs
+
+    spark.read.parquet(f"{data_root}/sf0.001/request_log.parquet").repartition(3).write.parquet(f"{tmp_path}/request_log.parquet")
+    from_file, from_folder = (jobs.request_rate_audit(spark, d).collect() for d in (f"{data_root}/sf0.001", str(tmp_path)))
+    assert sorted(map(str, from_folder)) == sorted(map(str, from_file))

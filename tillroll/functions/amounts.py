@@ -23,11 +23,15 @@ WIDE = "decimal(38,10)"
 
 _LEADING = r"^-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
 _LEADING_FLOAT = r"^[\s\u00a0]*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
+_TINY = r"^-?[0-9]+(?:\.[0-9]+)?[eE]-[0-9]+$"
 
 
 def clean_amount(c: Column) -> Column:
-    """Strip all but digits, '.' and '-', then parse the leading number (wide decimal)."""
-    digits = F.regexp_replace(c, r"[^0-9.\-]", "")
+    """Strip all but digits, '.' and '-', then parse the leading number (wide decimal).
+
+    A number with a negative exponent, as JSON writes what is left of a rounded sum, is 0.
+    """
+    digits = F.regexp_replace(F.regexp_replace(c, _TINY, "0"), r"[^0-9.\-]", "")
     return F.regexp_extract(digits, _LEADING, 0).try_cast(WIDE)
 
 
@@ -47,8 +51,8 @@ def nonzero(c: Column) -> Column:
 
 
 def cents(c: Column) -> Column:
-    """Whole cents, halves rounded towards positive infinity like ``Math.round``."""
-    return F.floor(c * 100 + F.lit(0.5).cast("decimal(2,1)")).cast("bigint")
+    """Whole cents, halves rounded towards positive infinity; NULL for an amount beyond 18 digits."""
+    return F.floor(c.try_cast("decimal(28,10)") * 100 + F.lit(0.5).cast("decimal(2,1)")).try_cast("bigint")
 
 
 def as_double(c: Column) -> Column:

@@ -424,12 +424,22 @@ def _stream_root(spark: SparkSession, name: str) -> str:
     return scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
 
 
+def _table_files(tables, name: str) -> dict[str, str | None]:
+    """Where a table's files lie, for a stream: its own folder, or the base folder with the name of its one file."""
+    path = tables.spark._jvm.org.apache.hadoop.fs.Path(tables.path(name))
+    files = path.getFileSystem(tables.spark._jsparkSession.sessionState().newHadoopConf())
+    if files.getFileStatus(path).isDirectory():
+        return {"path": tables.path(name), "glob": None}
+    return {"path": tables.base_dir, "glob": f"{name}.parquet"}
+
+
 def stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest the landing table read as a stream of arrival batches."""
     from tillroll.streaming.ingest import run_stream_ingest
 
     t = _t(spark, base_dir)
-    return run_stream_ingest(spark, t.base_dir, t.store_registry, _stream_root(spark, "stream-ingest"), glob="receipt_landing.parquet")
+    source = _table_files(t, "receipt_landing")
+    return run_stream_ingest(spark, source["path"], t.store_registry, _stream_root(spark, "stream-ingest"), glob=source["glob"])
 
 
 def stream_job_status(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -437,7 +447,8 @@ def stream_job_status(spark: SparkSession, base_dir: str) -> DataFrame:
     from tillroll.streaming.job_status import run_job_status
 
     t = _t(spark, base_dir)
-    return run_job_status(spark, t.base_dir, _stream_root(spark, "job-status"), glob="ocr_status_feed.parquet")
+    source = _table_files(t, "ocr_status_feed")
+    return run_job_status(spark, source["path"], _stream_root(spark, "job-status"), glob=source["glob"])
 
 
 def request_rate_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -445,7 +456,8 @@ def request_rate_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     from tillroll.streaming.rate_audit import run_rate_audit
 
     t = _t(spark, base_dir)
-    return run_rate_audit(spark, t.base_dir, _stream_root(spark, "rate-audit"), glob="request_log.parquet")
+    source = _table_files(t, "request_log")
+    return run_rate_audit(spark, source["path"], _stream_root(spark, "rate-audit"), glob=source["glob"])
 
 
 # ---------------------------------------------------------------- learned categories

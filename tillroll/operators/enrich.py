@@ -335,7 +335,7 @@ def enhanced_items(enhanced: DataFrame) -> DataFrame:
             F.col("line_no").cast("int").alias("line_no"),
             F.concat(F.lit("item_"), F.col("line_no").cast("string")).alias("item_id"),
             name.alias("name"),
-            F.coalesce(F.when(qty != 0, qty), F.lit(1)).cast("decimal(10,3)").alias("quantity"),
+            F.coalesce(F.when(qty != 0, qty), F.lit(1)).try_cast("decimal(10,3)").alias("quantity"),
             F.when(price != 0, cents(price)).alias("unit_price_cents"),
             F.coalesce(cents(total), F.lit(0)).cast("bigint").alias("line_total_cents"),
         )

@@ -271,9 +271,9 @@ def settle_headers(norm: DataFrame) -> DataFrame:
         "status",
         "merchant",
         "receipt_date",
-        F.when(completed, F.col("rc_subtotal")).cast("decimal(10,2)").alias("subtotal_amount"),
-        F.when(completed, F.col("rc_tax")).cast("decimal(10,2)").alias("tax_amount"),
-        F.when(completed, F.col("rc_total")).cast("decimal(10,2)").alias("total_amount"),
+        F.when(completed, F.col("rc_subtotal")).try_cast("decimal(10,2)").alias("subtotal_amount"),
+        F.when(completed, F.col("rc_tax")).try_cast("decimal(10,2)").alias("tax_amount"),
+        F.when(completed, F.col("rc_total")).try_cast("decimal(10,2)").alias("total_amount"),
         F.when(completed, F.size("items")).otherwise(F.lit(0)).cast("int").alias("item_count"),
         "processing_errors",
         "warnings",

@@ -45,14 +45,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     On a cluster that setting names shared storage every executor can reach,
-    and it is only read here. When a session has none (local runs, tests), a
-    fresh folder of this process is used instead.
+    and it is only read here. A local session without one (tests) gets a fresh
+    folder of this process; on a cluster executors could not see that, so a
+    missing setting is an error there.
     """
     sc = spark.sparkContext
     current = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not current:
         existing = sc.getCheckpointDir()
-        current = existing if existing else tempfile.mkdtemp(prefix="tillroll-ckpt-")
+        if not existing and not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        current = existing or tempfile.mkdtemp(prefix="tillroll-ckpt-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(current)
     return current
