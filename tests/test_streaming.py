@@ -83,6 +83,10 @@ def test_job_status_ignores_events_after_settlement(spark):
          (3, "r2", t0, "uploaded", None)],
         [(4, "r3", t0 + dt.timedelta(hours=3), "uploaded", None)],
         [(5, "r1", t0 + dt.timedelta(hours=3, seconds=5), "failed", "late"), (6, "r4", t0 + dt.timedelta(hours=6), "uploaded", None)],
+        [(7, "r5", t0 + dt.timedelta(hours=40), "uploaded", None)],
+        [(8, "r6", t0 + dt.timedelta(hours=50), "uploaded", None)],
+        [(9, "r1", t0 + dt.timedelta(hours=51), "failed", "days later")],
+        [(10, "r7", t0 + dt.timedelta(hours=60), "uploaded", None)],
     ]
     for i, b in enumerate(batches):
         spark.createDataFrame(b, schema).coalesce(1).write.parquet(os.path.join(src, f"part{i:03d}"))
@@ -91,11 +95,26 @@ def test_job_status_ignores_events_after_settlement(spark):
     q.awaitTermination()
     emitted = spark.read.schema(sjs.OUTPUT_SCHEMA).parquet(out).collect()
     ids = sorted(r["receipt_id"] for r in emitted)
-    assert ids == ["r1", "r2", "r3"]
+    assert ids == ["r1", "r2", "r3", "r4", "r5", "r6"]
     r1 = [r for r in emitted if r["receipt_id"] == "r1"][0]
     assert r1["final_status"] == "completed"
 
 
+def test_rate_audit_counts_late_requests_in_their_own_window(spark, tmp_path):
+    import datetime as dt
+
+    t0 = dt.datetime(2025, 1, 1, 12, 0, 0)
+    login = lambda i, at: (i, at, "10.0.0.1", "POST", "/auth/login", 401, None)
+    # Invented requests: three logins, one a day later, then three more that belong to the first quarter of an hour.
+    batches = [[login(i, t0) for i in range(3)], [login(3, t0 + dt.timedelta(days=1))], [login(i, t0 + dt.timedelta(minutes=1)) for i in range(4, 7)]]
+    for i, b in enumerate(batches):
+        spark.createDataFrame(b, sra.REQUEST_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/requests/part{i}")
+    q = sra.start_rate_audit_stream(spark, f"{tmp_path}/requests/part*", f"{tmp_path}/run", f"{tmp_path}/ckpt", max_files_per_trigger=1)
+    q.awaitTermination()
+    found = sra.audit_view(spark, f"{tmp_path}/run").collect()
+    assert [(r.window_start, r.limit_kind, r.request_count) for r in found] == [(t0, "auth", 6)]
+
+
 def test_streams_read_a_table_stored_as_a_folder(spark, data_root, tmp_path):
     from tillroll import jobs
 

@@ -38,8 +38,6 @@ MSG_UNKNOWN = "Unknown error"
 EVENT_SCHEMA = "event_id long, receipt_id string, ts timestamp, status string, message string"
 OUTPUT_SCHEMA = "receipt_id string, started_at timestamp, final_status string, decided_at timestamp, message string"
 STATE_SCHEMA = "up_ts long, any_ts long, t_ts long, t_id long, t_status string, t_msg string, settled boolean"
-# A settled receipt is remembered this long (event time) so that later events for it change nothing.
-HOLD_SETTLED_SECONDS = 24 * 3600
 
 
 def _norm(status):
@@ -94,21 +92,14 @@ _EMPTY = pd.DataFrame({c: pd.Series(dtype="object") for c in ["receipt_id", "sta
 def _settle_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Fold a receipt's new events into its state; emit the decision once the state times out.
 
-    After the decision the receipt stays in state as settled (for
-    ``HOLD_SETTLED_SECONDS`` of event time), so later events are ignored and
-    the receipt is emitted exactly once.
+    After the decision the receipt stays in state as settled, without a timeout,
+    so events are ignored however late they come and the receipt is emitted
+    exactly once. That is one small row for each receipt ever settled.
     """
     (receipt_id,) = key
     if state.hasTimedOut:
         st = state.get
-        if st[6]:
-            state.remove()
-            yield _EMPTY
-            return
         state.update(st[:6] + (True,))
-        started = st[0] if st[0] is not None else st[1]
-        hold_until = (started + (TIMEOUT_SECONDS + HOLD_SETTLED_SECONDS) * 1_000_000) // 1000 + 1
-        state.setTimeoutTimestamp(max(hold_until, state.getCurrentWatermarkMs() + HOLD_SETTLED_SECONDS * 1000))
         yield _decide(receipt_id, st)
         return
     if state.exists and state.get[6]:
@@ -140,8 +131,6 @@ def _settle_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
         return
     # The watermark already passed this receipt's window: it is settled now.
     state.update(st[:6] + (True,))
-    hold_until = (started + (TIMEOUT_SECONDS + HOLD_SETTLED_SECONDS) * 1_000_000) // 1000 + 1
-    state.setTimeoutTimestamp(max(hold_until, watermark + HOLD_SETTLED_SECONDS * 1000))
     yield _decide(receipt_id, st)
 
 

@@ -1,11 +1,9 @@
 """Request-rate audit: clients over 100 requests per clock-aligned 15 minutes, or 5 on auth routes.
 
-Counts per ``(client, 15-minute window)`` are a streaming aggregation with an
-event-time watermark, so state for a window is dropped once the watermark
-passes it. The query runs in update mode; each micro-batch writes the current
-counts of the windows it touched to ``<root>/counts/batch_id=<id>``
-(overwriting that folder, so a replayed batch changes nothing). The report
-takes, per key, the row of the latest batch, which holds the full count.
+Each micro-batch writes its own counts per ``(client, 15-minute window)`` to
+``<root>/counts/batch_id=<id>`` (overwriting that folder, so a replayed batch
+changes nothing). The report adds up the counts of all batches. A request thus
+counts in its own window however late it arrives, and the stream keeps no state.
 Nothing is blocked: this is a report.
 """
 
@@ -13,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +19,6 @@ WINDOW = "15 minutes"
 LIMIT_ALL = 100
 LIMIT_AUTH = 5
 AUTH_ROUTES = ["/auth/register", "/auth/login"]
-LATENESS = "1 hour"
 
 REQUEST_SCHEMA = "request_id long, ts timestamp, client string, method string, route string, status_code int, user_id string"
 
@@ -60,24 +57,21 @@ def start_rate_audit_stream(spark: SparkSession, requests_path: str, root: str,
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    counts = window_counts(reader.parquet(requests_path).withWatermark("ts", LATENESS))
     out = os.path.join(root, "counts")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
+        window_counts(batch).write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
 
     return (
-        counts.writeStream.outputMode("update").foreachBatch(handle)
+        reader.parquet(requests_path).writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
 
 
 def audit_view(spark: SparkSession, root: str) -> DataFrame:
-    """Final counts per (client, window): the latest batch's row for each key."""
-    rows = spark.read.parquet(os.path.join(root, "counts"))
-    w = Window.partitionBy("client", "window_start").orderBy(F.col("batch_id").desc())
-    latest = rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn", "batch_id")
-    return over_limits(latest)
+    """Clients over the limits, by the counts of all batches together."""
+    parts = spark.read.parquet(os.path.join(root, "counts")).groupBy("client", "window_start")
+    return over_limits(parts.agg(F.sum("all_count").alias("all_count"), F.sum("auth_count").alias("auth_count")))
 
 
 def run_rate_audit(spark: SparkSession, requests_path: str, root: str, glob: str | None = None) -> DataFrame:
