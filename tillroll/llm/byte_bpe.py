@@ -26,9 +26,11 @@ from tillroll.llm.text_batches import ragged, raw_texts, spread_ranges, text_sli
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Segments that a worker process remembers before it starts afresh; a limit on memory only.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 #: New segments that go to the tokenizer as one text, which spares it a call for each.
 JOINED = 200
+#: Such texts in one call; their encodings take far more memory than the ids that are kept.
+TEXTS_PER_CALL = 50
 
 
 def read_ranks(path: str) -> bytes:
@@ -91,7 +93,9 @@ class SegmentEncoder:
         spaced = sum(s[:1] == " " for s in new)
         # Segments that start with a space can stand in one text, since a match ends before each; the others can't.
         groups = [new[i : min(i + JOINED, spaced)] for i in range(0, spaced, JOINED)] + [[s] for s in new[spaced:]]
-        for group, code in zip(groups, self.tokenizer.encode_batch(["".join(g) for g in groups], add_special_tokens=False)):
+        calls = (groups[k : k + TEXTS_PER_CALL] for k in range(0, len(groups), TEXTS_PER_CALL))
+        encoded = (pair for part in calls for pair in zip(part, self.tokenizer.encode_batch(["".join(g) for g in part], add_special_tokens=False)))
+        for group, code in encoded:
             chars = np.fromiter(map(len, group), np.int64, len(group))
             begin = np.cumsum(chars) - chars
             spans = np.array(code.offsets, np.int32).reshape(-1, 2)
