@@ -16,6 +16,13 @@ from pyspark.sql import functions as F
 
 SPANS = "array<struct<start: int, place: int, kind: string, end: int>>"
 
+#: A private key runs to its END line, unless another block begins before. Where that line is missing, it runs over
+#: headers and base64: long pieces, short ones that fill a line, and one last piece. Possessive loops keep Java's stack flat.
+KEY_TO_END = r"[^-]*+(?:-(?!----(?:BEGIN|END)\x20)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+KEY_BREAK = r"""(?:[\x20\t\r\n\\"'>#*|,]|-(?!-))"""
+KEY_HEADERS = rf"(?:{KEY_BREAK}*+[A-Za-z][A-Za-z0-9-]*+:\x20(?:[^\r\n\\]|\\(?![rn]))*+)*+"
+KEY_LINES = rf"""(?:{KEY_BREAK}*+(?:[A-Za-z0-9+/=]{{24,}}+|[A-Za-z0-9+/=]++(?![\x20\t]*+[^\x20\t\r\n"'\\])))*+(?:{KEY_BREAK}++[A-Za-z0-9+/=]++)?"""
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -39,7 +46,7 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 20, 0, ("akia",)),
     Rule("hex", r"[0-9a-f]{24,}", 24),
     # Published token formats, and blocks that hold a private key.
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]*", 30, 0, ("-----begin ",)),
+    Rule("private_key", rf"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----(?:{KEY_TO_END}|{KEY_HEADERS}{KEY_LINES})", 30, 0, ("-----begin ",)),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]+", 40, 0, ("ghp_", "gho_", "ghu_", "ghs_", "ghr_")),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]+", 20, 0, ("xox",)),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 40, 0, ("eyj",)),
