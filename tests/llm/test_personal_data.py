@@ -58,5 +58,18 @@ def test_repeated_mentions_get_the_label(spark):
     assert len(got[5]) == 4
 
 
+def test_repeats_that_no_pattern_matches(spark):
+    # Made-up addresses and phone numbers and a test card number, invented for this test.
+    found = ["ann.{0}77@mail.example.org", "4111 1111 1111 1111", "+44 20 7946 0{0}"]
+    again = ["ann.{0}77", "4111.1111.1111.1111", "020-7946-0{0}"]
+    plain = "A well-known part, v2.0 of the so-called set, has the order number 70001234 and the e-book 12.345.678. " * 3
+    texts = {i: [x.format(i) for x in (*found, *again)] for i in range(100, 160)}
+    docs = spark.createDataFrame([(i, plain + " ; ".join(t) + ". " + plain) for i, t in texts.items()], "doc_id long, text string")
+    rows = pd_.find_personal_data(docs).join(docs, "doc_id").collect()
+    got = {r.doc_id: {(s.kind, r.text[s.start : s.end], s.matched) for s in r.spans} for r in rows}
+    kinds = ("email", "card", "phone") * 2
+    assert got == {i: {(k, x, n < 3) for n, (k, x) in enumerate(zip(kinds, t))} for i, t in texts.items()}
+
+
 def test_empty_table(spark):
     assert pd_.find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0

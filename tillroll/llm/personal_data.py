@@ -42,6 +42,8 @@ NO_DIGIT = re.compile(r"[^0-9]+")
 MOST_DIGITS, LOOKS = 20, 23
 #: Nodes that begin at most so many characters apart are neighbours.
 NEAR = 40
+#: Before any pair is counted, so many repeated mentions are taken to agree for one that doesn't.
+REPEATS_AGREE = 20
 NODES = "kinds array<int>, starts array<int>, ends array<int>, looks array<int>, keys array<long>"
 FIELDS = ("kinds", "starts", "ends", "looks", "keys")
 
@@ -121,18 +123,22 @@ def find_nodes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Graph:
-    """The nodes of many texts, and the pairs that share a potential: ``near`` ones and ``repeated`` ones."""
+    """The nodes of many texts, and the pairs that share a potential: ``near`` ones and ``repeated`` ones.
+
+    ``twins`` has the kind of the fixed node that a node without a label repeats, else ``NONE``.
+    """
 
     text: np.ndarray
     kinds: np.ndarray
     looks: np.ndarray
     near: np.ndarray
     repeated: np.ndarray
+    twins: np.ndarray
 
 
 def build_graph(batch: pa.RecordBatch) -> Graph:
     """Each repeated mention is tied to one fixed mention of its group, or to the first, so pairs grow with the nodes."""
-    kinds, starts, _, looks, keys = (batch.column(f).flatten().to_numpy(zero_copy_only=False) for f in FIELDS)
+    kinds, starts, ends, looks, keys = (batch.column(f).flatten().to_numpy(zero_copy_only=False) for f in FIELDS)
     text = np.repeat(np.arange(batch.num_rows), np.diff(batch.column("kinds").offsets.to_numpy()))
     order = np.lexsort((starts, text))
     close = (np.diff(text[order]) == 0) & (np.diff(starts[order]) <= NEAR)
@@ -141,12 +147,22 @@ def build_graph(batch: pa.RecordBatch) -> Graph:
     new = np.ones(len(order), bool)
     new[1:] = (np.diff(text[order]) != 0) | (np.diff(keys[order]) != 0) | (np.diff(looks[order] > MOST_DIGITS))
     head = order[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(order) else order
-    return Graph(text, kinds, looks, near, np.stack([head[~new], order[~new]]))
+    first, again = head[~new], order[~new]
+    # Two patterns that match at one place see one mention, not a repeated one.
+    apart = (starts[again] >= ends[first]) | (starts[first] >= ends[again])
+    first, again = first[apart], again[apart]
+    twins = np.full(len(kinds), NONE)
+    twins[again] = np.where(kinds[again] == NONE, kinds[first], NONE)
+    return Graph(text, kinds, looks, near, np.stack([first, again]), twins)
 
 
 @dataclass(frozen=True)
 class Potentials:
-    """Log weights: of a kind for each look, and of equal kinds for near and for repeated nodes. No kind weighs 0."""
+    """Log weights: of a kind for each look, and of equal kinds for near and for repeated nodes.
+
+    No kind weighs 0, but for repeated nodes as much as the strongest kind: else
+    ordinary words that repeat often would talk each other into a kind.
+    """
 
     looks: np.ndarray
     near: np.ndarray
@@ -156,8 +172,11 @@ class Potentials:
 def learn_potentials(nodes: DataFrame) -> Potentials:
     """Piecewise training on what the patterns found in all texts: each potential is the log odds of its own counts.
 
-    A look alone never outweighs the patterns, and no potential drives equal nodes
-    apart. The counts are few, whatever the number of texts.
+    Only pairs that the patterns matched on both sides tell how well repetition keeps
+    the kind. A node without a label that repeats a matched one may well be personal
+    data, so it counts neither for nor against a look or nearness. A look alone never
+    outweighs the patterns, and no potential drives equal nodes apart. The counts are
+    few, whatever the number of texts.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,8 +184,10 @@ def learn_potentials(nodes: DataFrame) -> Potentials:
         seen = [np.zeros(LOOKS * size, np.int64), np.zeros(size * size, np.int64), np.zeros(size * size, np.int64)]
         for batch in batches:
             g = build_graph(batch)
-            seen[0] += np.bincount(g.looks * size + g.kinds, minlength=LOOKS * size)
-            for k, (a, b) in enumerate((g.near, g.repeated), 1):
+            known = g.twins == NONE
+            seen[0] += np.bincount((g.looks * size + g.kinds)[known], minlength=LOOKS * size)
+            matched = (g.kinds != NONE)[g.repeated].all(0)
+            for k, (a, b) in enumerate((g.near[:, known[g.near].all(0)], g.repeated[:, matched]), 1):
                 seen[k] += np.bincount(g.kinds[a] * size + g.kinds[b], minlength=size * size)
         part = np.repeat(np.arange(3), [len(s) for s in seen]).astype(np.int32)
         cell = np.concatenate([np.arange(len(s)) for s in seen]).astype(np.int32)
@@ -177,19 +198,26 @@ def learn_potentials(nodes: DataFrame) -> Potentials:
     for part, cell, n in counted:
         (looks, near, repeated)[part].flat[cell] = n
 
-    def agreement(pairs: np.ndarray) -> np.ndarray:
+    def agreement(pairs: np.ndarray, expected: int = 1) -> np.ndarray:
         same = np.diag(pairs)[:NONE]
         other = (pairs.sum(0) + pairs.sum(1))[:NONE] - 2 * same
-        return np.append(np.maximum(0, np.log((same + 1) / (other + 1))), 0)
+        return np.append(np.maximum(0, np.log((same + expected) / (other + 1))), 0)
 
     odds = np.log((looks + 0.5) / (looks[:, NONE:] + 0.5))
-    return Potentials(np.minimum(0, odds), agreement(near), agreement(repeated))
+    again = agreement(repeated, REPEATS_AGREE)
+    again[NONE] = again.max()
+    return Potentials(np.minimum(0, odds), agreement(near), again)
 
 
 def label_nodes(graph: Graph, potentials: Potentials, rounds: int = 12) -> np.ndarray:
-    """The likeliest kind of every node after sum-product message passing; fixed nodes keep theirs."""
+    """The likeliest kind of every node after sum-product message passing; fixed nodes keep theirs.
+
+    The look of a node doesn't speak against the kind of a fixed node that it repeats.
+    """
     n = len(graph.kinds)
     own = potentials.looks[graph.looks].copy()
+    again = np.flatnonzero(graph.twins != NONE)
+    own[again, graph.twins[again]] = 0
     fixed = graph.kinds != NONE
     own[fixed] = -60
     own[fixed, graph.kinds[fixed]] = 0
