@@ -49,3 +49,26 @@ def test_phrases_and_reworded_notices(spark):
     assert got[9].n_words == 5003 and got[9].phrases[0].start == 5000
     assert [{s.label for s in got[i].spans} for i in (0, 1, 2, 3, 7, 8)] == [set(), set(), set(), {"mit"}, {"gpl-3"}, set()]
     assert lm.find_licenses(docs.limit(0)).count() == 0
+
+
+def test_siblings_are_told_apart(spark):
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    commons = "This work is licensed under a Creative Commons {} License."
+    want = {
+        gnu.format("General", "2"): "gpl-2",
+        gnu.format("General", "3"): "gpl-3",
+        gnu.format("Lesser General", "2.1"): "lgpl-2.1",
+        gnu.format("Lesser General", "3"): "lgpl-3",
+        gnu.format("Affero General", "3"): "agpl-3",
+        "This work is licensed under the GNU General Public License v2.0": "gpl-2",
+        commons.format("Attribution 4.0 International"): "cc-by",
+        commons.format("Attribution-ShareAlike 4.0 International"): "cc-by-sa",
+        commons.format("Attribution-NonCommercial 4.0 International"): "cc-by-nc",
+        commons.format("Attribution-NonCommercial-ShareAlike 4.0 International"): "cc-by-nc-sa",
+        commons.format("Attribution-NonCommercial-NoDerivs 3.0 Unported"): "cc-by-nc-nd",
+        "Licensed under CC BY-SA 4.0.": "cc-by-sa",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.": "isc",
+    }
+    docs = spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")
+    got = {r.doc_id: {s.label for s in r.spans} for r in lm.find_licenses(docs).collect()}
+    assert got == {i: {label} for i, label in enumerate(want.values())}

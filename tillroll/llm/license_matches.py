@@ -26,7 +26,38 @@ WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum(
 #: Phrases whose plain occurrence names a license.
 PHRASES = {"mit": "under the mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
 
-#: Notices that the licenses ask for, or that authors commonly put in files.
+#: Names and versions of the GNU licenses, dates of their texts; a notice without a version has the plain label.
+GNU = {
+    "gpl": ("General", "", ""),
+    "gpl-2": ("General", "2", "June 1991"),
+    "gpl-3": ("General", "3", "29 June 2007"),
+    "lgpl": ("Lesser General", "", ""),
+    "lgpl-2": ("Library General", "2", "June 1991"),
+    "lgpl-2.1": ("Lesser General", "2.1", "February 1999"),
+    "lgpl-3": ("Lesser General", "3", "29 June 2007"),
+    "agpl": ("Affero General", "", ""),
+    "agpl-3": ("Affero General", "3", "19 November 2007"),
+}
+GNU_PLAIN = ("This work is licensed under the GNU {0} Public License", "it under the terms of the GNU {0} Public License as published by the Free Software Foundation")
+GNU_NOTICES = (
+    "This work is licensed under the GNU {0} Public License, version {1}.",
+    "it under the terms of the GNU {0} Public License as published by the Free Software Foundation, either version {1} of the License",
+    "it under the terms of the GNU {0} Public License version {1} as published by the Free Software Foundation",
+    "it under the terms of version {1} of the GNU {0} Public License as published by the Free Software Foundation",
+    "GNU {0} Public License Version {1}, {2}",
+)
+
+#: Names of the Creative Commons licenses.
+COMMONS = {
+    "cc-by": "Attribution",
+    "cc-by-sa": "Attribution-ShareAlike",
+    "cc-by-nc": "Attribution-NonCommercial",
+    "cc-by-nd": "Attribution-NoDerivatives",
+    "cc-by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+    "cc-by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+}
+
+#: Notices that the licenses ask for, or that authors commonly put in files, and the beginnings of full texts.
 TEMPLATES = {
     "mit": [
         "Released under the MIT License.",
@@ -35,15 +66,48 @@ TEMPLATES = {
     "apache-2": [
         "Licensed under the Apache License, Version 2.0.",
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
+        "Apache License Version 2.0, January 2004",
     ],
-    "gpl-3": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
-    ],
+    "ecl-2": ["Licensed under the Educational Community License, Version 2.0 (the License); you may not use this file except in compliance with the License. You may obtain a copy of the License at"],
     "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
-    "mpl-2": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "cc-by-nc": ["This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "Licensed under CC BY-NC 4.0."],
-    "cc-by": ["This work is licensed under a Creative Commons Attribution 4.0 International License"],
+    "isc": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"],
+    "0bsd": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."],
+    "hpnd": ["Permission to use, copy, modify, and distribute this software and its documentation for any purpose and without fee is hereby granted, provided that the above copyright notice appear in all copies"],
+    "zlib": ["Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely"],
+    "bsl-1": ["Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"],
+    "unlicense": ["This is free and unencumbered software released into the public domain."],
+    "mpl-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1"],
+    "mpl-2": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Mozilla Public License Version 2.0"],
+    "cddl": ["The contents of this file are subject to the terms of the Common Development and Distribution License"],
+    "epl-1": ["made available under the terms of the Eclipse Public License v1.0"],
+    "epl-2": ["made available under the terms of the Eclipse Public License 2.0"],
+    "cc0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"],
+    **{label: [t.format(*own) for t in (GNU_NOTICES if own[1] else GNU_PLAIN)] for label, own in GNU.items()},
+    **{
+        label: [
+            f"This work is licensed under a Creative Commons {name} 4.0 International License",
+            f"This work is licensed under a Creative Commons {name.replace('Derivatives', 'Derivs')} 3.0 Unported License",
+            f"Licensed under {label.upper().replace('-', ' ')} 4.0.",
+        ]
+        for label, name in COMMONS.items()
+    },
+}
+
+#: Words that tell a license from its siblings. A notice must have them where its template does; spellings are parted by a bar.
+TELLING = {
+    "mit": ["mit"],
+    "apache-2": ["apache"],
+    "ecl-2": ["educational"],
+    "isc": ["appear"],
+    "hpnd": ["documentation"],
+    "bsl-1": ["organization"],
+    "mpl-1.1": ["mozilla", "1|v1"],
+    "mpl-2": ["mozilla", "2|v2"],
+    "cddl": ["development"],
+    "epl-1": ["eclipse", "1|v1"],
+    "epl-2": ["eclipse", "2|v2"],
+    **{label: [*name.lower().split()[:-1], *([f"{version[0]}|v{version[0]}"] if version else [])] for label, (name, version, _) in GNU.items()},
+    **{label: [w.replace("noderivatives", "noderivatives|noderivs") for w in name.lower().split("-")[1:]] + [w for w in label.split("-")[2:]] for label, name in COMMONS.items()},
 }
 
 
@@ -122,13 +186,16 @@ class SuffixAutomaton:
 class LicenseMatcher:
     """Finds template spans in one text after another."""
 
-    def __init__(self, templates: Mapping[str, Sequence[str]], least_run: int, least_cover: float, gap: int):
+    def __init__(self, templates: Mapping[str, Sequence[str]], least_run: int, least_cover: float, gap: int, telling: Mapping[str, Sequence[str]]):
         self.least_run, self.least_cover, self.gap = least_run, least_cover, gap
         self.number: dict[bytes, int] = {}
-        self.labels, self.sizes, self.automaton, pairs = [], [], SuffixAutomaton(), set()
+        self.labels, self.sizes, self.needed, self.automaton, pairs = [], [], [], SuffixAutomaton(), set()
         for label, texts in templates.items():
             for text in texts:
-                own = [self.number.setdefault(w, len(self.number)) for w in words_of(text.encode())]
+                words = words_of(text.encode())
+                own = [self.number.setdefault(w, len(self.number)) for w in words]
+                spellings = [set(w.encode().split(b"|")) for w in telling.get(label, ())]
+                self.needed.append([w for w in spellings if not w.isdisjoint(words)])
                 self.automaton.add(own, len(self.labels))
                 self.labels.append(label)
                 self.sizes.append(len(own))
@@ -139,7 +206,10 @@ class LicenseMatcher:
         self.pairs[[a * self.width + b for a, b in pairs]] = True
 
     def spans(self, words: list[bytes]) -> list[tuple[int, int, str, float]]:
-        """(first word, end, label, share of the template) of every covered template, by first word."""
+        """(first word, end, label, share of the template) of every covered template, by first word.
+
+        Of overlapping spans with different labels, the one with the most covered words stays.
+        """
         ids = np.fromiter(map(self.number.get, words, repeat(self.width - 1)), np.int64, len(words))
         # Only stretches made of word pairs that some template has can hold a run; the rest need no streaming.
         known = np.flatnonzero(np.diff(np.concatenate([[False], self.pairs[ids[:-1] * self.width + ids[1:]], [False]]).astype(np.int8))) if len(words) > 1 else []
@@ -155,11 +225,28 @@ class LicenseMatcher:
             chain: list[int] = []
             for start, end in [*own, (1 << 60, 1 << 60)]:
                 if chain and start - chain[1] > self.gap:
-                    if chain[2] >= self.least_cover * self.sizes[owner]:
-                        found.append((chain[0], chain[1], self.labels[owner], min(1.0, chain[2] / self.sizes[owner])))
+                    needed = self.needed[owner]
+                    if chain[2] >= self.least_cover * self.sizes[owner] and all(not w.isdisjoint(words[chain[0] : chain[1] + self.gap]) for w in needed):
+                        covered = min(chain[2], self.sizes[owner])
+                        found.append(((covered, len(needed)), (chain[0], chain[1], self.labels[owner], covered / self.sizes[owner])))
                     chain = []
                 chain = [chain[0], end, chain[2] + end - max(start, chain[1])] if chain else [start, end, end - start]
-        return sorted(set(found))
+        return sorted(set(best_spans(found)))
+
+
+def best_spans(found: list[tuple[tuple, tuple]]) -> Iterator[tuple]:
+    """Of (rank, span) pairs, the spans that overlap none of a higher rank with another label."""
+    group, upto = [], 0
+    for rank, span in [*sorted(found, key=lambda f: f[1]), ((), (1 << 60,))]:
+        if span[0] >= upto:
+            kept: list[tuple] = []
+            for _, (a, b, label, cover) in sorted(group, reverse=True):
+                if all(label == other or b <= start or end <= a for start, end, other, _ in kept):
+                    kept.append((a, b, label, cover))
+            yield from kept
+            group = []
+        group.append((rank, span))
+        upto = max(upto, span[1]) if len(span) > 1 else upto
 
 
 def phrase_starts(words: list[bytes], phrases: Mapping[str, list[bytes]]) -> list[tuple[int, str]]:
@@ -184,18 +271,19 @@ def find_licenses(
     least_run: int = 3,
     least_cover: float = 0.75,
     gap: int = 4,
+    telling: Mapping[str, Sequence[str]] = TELLING,
 ) -> DataFrame:
     """Licenses named in every whole text.
 
     Returns ``id_col``, ``n_words``, ``phrases`` (array of start and label) and
     ``spans`` (array of first word, end, label and cover). Runs of fewer than
     ``least_run`` words don't count; runs at most ``gap`` words apart belong to one
-    span. A null or empty text has no words and empty lists. Other columns are not
+    span, which must have the ``telling`` words of its label. A null or empty text has no words and empty lists. Other columns are not
     read.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = LicenseMatcher(templates, least_run, least_cover, gap)
+        matcher = LicenseMatcher(templates, least_run, least_cover, gap, telling)
         plain = {label: words_of(p.encode()) for label, p in phrases.items()}
         for batch in text_slices(batches, "text"):
             count, starts, spans = [], [], []
