@@ -48,5 +48,26 @@ def test_finds_planted_passages(spark):
             assert len(kept) < 40 and texts[i].encode().split()[-150:] == left[-150:]
 
 
+def test_finds_passages_without_spaces(spark):
+    random.seed(3)
+    scripts = ((0x4E00, 0x9FA0), (0x3041, 0x3097), (0x0E01, 0x0E2F))
+    some = lambda script, n: "".join(chr(random.randrange(*script)) for _ in range(n))
+    texts, planted = [], set()
+    for script in scripts:
+        passage = some(script, 120)
+        for k in range(12):
+            if k % 4 == 0:
+                planted.add(len(texts))
+            texts.append(some(script, 200) + (passage if k % 4 == 0 else "") + some(script, 200))
+    # Korean has spaces: a shared run of few words is too short.
+    texts += [f"{some((0xAC00, 0xD7A3), 90)} {some((0xAC00, 0xD7A3), 90)}"] * 2
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in cd.repeated_passages(docs).collect()}
+    assert set(got) == planted
+    for i in planted:
+        assert bool(got[i].cuts) == (i % 12 > 0)
+        assert len(cd.cut_spans(texts[i].encode(), got[i].cuts).decode()) <= (520 if i % 12 == 0 else 460)
+
+
 def test_empty_table(spark):
     assert cd.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
