@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 from tillroll.llm import (
     byte_bpe,
     chunk_dedup,
+    content_sort,
     context_tree,
     decontaminate,
     license_matches,
+    manifest,
     near_copies,
     personal_data,
     quality_rules,
     secret_ledger,
     web_bundles,
+    whitening,
 )
 from tillroll.session import materialize
 from tillroll.sources.tables import Tables
@@ -148,3 +151,40 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     records = web_bundles.choose_revisits(Tables(spark, base_dir)["pages"])
     bundles = materialize(web_bundles.write_bundles(records))
     return web_bundles.read_bundles(bundles, with_payload=False).select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of equal texts of every document, ignoring the case of A-Z, and whether it is the one that stays."""
+    return content_sort.group_copies(Tables(spark, base_dir)["documents"])
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding on the four leading principal components, scaled to unit variance."""
+    return whitening.whiten(Tables(spark, base_dir)["embeddings"])
+
+
+def row_proofs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's proof in a hash tree over the table, checked against rows with a changed length.
+
+    Where 7 divides the checksum of an id, the check sees ``n_chars`` one too high, so
+    that row must fail; every other one must verify.
+    """
+    docs = Tables(spark, base_dir)["documents"]
+    leaf = lambda length: manifest.leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), length, F.col("text"))
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    leaves = docs.select(
+        F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")).alias("tree"),
+        F.col("doc_id").alias("id"),
+        leaf(F.col("n_chars")).alias("digest"),
+        F.when(changed, leaf(F.col("n_chars") + 1)).alias("changed"),
+    )
+    folded = manifest.fold(F.coalesce("changed", "digest"), F.col("path"))
+    return manifest.prove(materialize(leaves)).select(
+        F.col("id").alias("doc_id"),
+        F.col("digest").alias("leaf"),
+        "subroot",
+        "root",
+        manifest.siblings_digest(F.col("path")).alias("proof_sha256"),
+        folded.alias("folded_root"),
+        (folded == F.col("root")).alias("verified"),
+    )
