@@ -21,6 +21,8 @@ from tillroll.session import materialize
 
 #: Points of the quadrature on the upper half of the contour.
 POINTS = 12
+#: Tasks that add up the tables of all others.
+MERGERS = 16
 EPS = float(np.finfo(float).eps)
 
 
@@ -94,24 +96,26 @@ def to_integers(vector: Column, scale: int = 256) -> Column:
     return F.when(~odd, F.transform(doubles, lambda c: F.floor(c * scale).cast("long")))
 
 
-def _sum_tables(vectors: DataFrame, size: int, table: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
-    """The sum over all tasks of a small table that ``table`` makes of a batch of vectors, as rows of a matrix."""
-    arrow = {"long": pa.int64(), "double": pa.float64()}[kind]
+def _sum_tables(vectors: DataFrame, table: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
+    """The sum over all vectors of a small table that ``table`` makes of a batch of them.
 
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            if batch.num_rows:
-                part = table(batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, size))
-                total = part if total is None else total + part
-        if total is not None:
-            rows, columns = np.indices(total.shape)
-            yield pa.record_batch([pa.array(rows.ravel()), pa.array(columns.ravel()), pa.array(total.ravel(), type=arrow)], names=["i", "j", "value"])
+    Each task sums its own, a few tasks sum theirs, and the driver adds up those few.
+    """
+    def add(make: Callable[[np.ndarray], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = None
+            for batch in batches:
+                if batch.num_rows:
+                    part = make(batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1))
+                    total = part if total is None else total + part
+            if total is not None:
+                yield pa.record_batch([pa.array([total.ravel().tolist()], type=pa.list_({"long": pa.int64(), "double": pa.float64()}[kind]))], names=["cells"])
+
+        return sums
 
-    cells = vectors.select("x").mapInArrow(sums, f"i long, j long, value {kind}").groupBy("i", "j").agg(F.sum("value").alias("value")).toPandas()
-    out = np.zeros((cells.i.max() + 1, cells.j.max() + 1) if len(cells) else (0, 0), np.int64 if kind == "long" else float)
-    out[cells.i, cells.j] = cells.value
-    return out
+    own = vectors.select("x").mapInArrow(add(table), f"cells array<{kind}>")
+    merged = own.repartition(MERGERS).mapInArrow(add(lambda t: t.sum(axis=0)), f"cells array<{kind}>")
+    return np.sum([r.cells for r in merged.collect()], axis=0)
 
 
 @dataclass(frozen=True)
@@ -133,17 +137,17 @@ def fit(vectors: DataFrame, components: int) -> Whitening:
     if size is None or not size[0]:
         return Whitening(distinct.count(), np.zeros(0, np.int64), np.zeros(0), np.zeros((0, 0)), 0.0, 0.0)
     size = size[0]
-    sums = _sum_tables(distinct, size, lambda x: np.append(x.sum(axis=0), len(x))[None, :], "long")[0]
+    sums = _sum_tables(distinct, lambda x: np.append(x.sum(axis=0), len(x)), "long")
     count, sums = int(sums[-1]), sums[:-1]
     mean = sums / count
-    covariance = _sum_tables(distinct, size, lambda x: (x - mean).T @ (x - mean), "double") / count
+    covariance = _sum_tables(distinct, lambda x: (x - mean).T @ (x - mean), "double").reshape(size, size) / count
     values, axes = leading_components((covariance + covariance.T) / 2, components)
     error = 0.0
     if len(values):
         whiten = axes / np.sqrt(values)
         # The measured covariance of the whitened vectors, centred on their own mean.
         ones = lambda w: np.column_stack([w, np.ones(len(w))])
-        moments = _sum_tables(distinct, size, lambda x: ones((x - mean) @ whiten).T @ ones((x - mean) @ whiten), "double") / count
+        moments = _sum_tables(distinct, lambda x: ones((x - mean) @ whiten).T @ ones((x - mean) @ whiten), "double").reshape(len(values) + 1, -1) / count
         error = float(np.abs(moments[:-1, :-1] - np.outer(moments[-1, :-1], moments[-1, :-1]) - np.eye(len(values))).max())
     return Whitening(count, sums, values, axes, float(np.trace(covariance)), error)
 
