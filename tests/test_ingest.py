@@ -43,10 +43,12 @@ def test_clean_amount_vectors(spark):
 
     from tillroll.functions.amounts import clean_amount, to_money
 
-    vals = ["$41.06", "7.30", "€19.05", "£2.75", " $60.18 ", "", "no sum", "1,234.56", "15,50", "-$3.10", "1.2.3",
-            "--5", "(5.00)", "USD 9.48", "1.5e-7", None]
-    want = ["41.06", "7.30", "19.05", "2.75", "60.18", None, None, "1234.56", "1550.00", "-3.10", "1.20", None, "5.00",
-            "9.48", "0.00", None]
+    # Only digits, points and minus signs count in text, then the number it starts with; numbers with exponents are JSON's own.
+    cases = {
+        None: None, "-": None, ".": None, "free": None, "--5": None, "$2.99": "2.99", "15,50": "1550.00", "(5.00)": "5.00", "3 for 2.50": "32.50",
+        "\t0.125 kg": "0.13", "7-8": "7.00", "-.5": "-0.50", "1.5e-1": "0.15", "1.2E1": "12.00", "1.0E7": "10000000.00", "2.8421709430404007E-14": "0.00",
+    }
+    vals, want = list(cases), list(cases.values())
     df = spark.createDataFrame([(v,) for v in vals], "v string")
     got = [r[0] for r in df.select(to_money(clean_amount(F.col("v")))).collect()]
     assert got == [None if w is None else Decimal(w) for w in want]
@@ -122,7 +124,7 @@ def test_render_text(spark):
               address="1 Main St", phoneNumber="", dateISO="2025-08-17T12:33:00", tax="0.20", total="5.70")
     rows = norm_rows(spark, [("r1", r, 0, "a")])
     assert rows["r1"]["ocr_text"] == (
-        "Corner Shop\n1 Main St\n\nDate: 2025-08-17\n\n2.5x APPLES $2.50\nBREAD $3.00\n\n"
+        "  Corner Shop \n1 Main St\n\nDate: 2025-08-17\n\n2.5x APPLES $2.50\nBREAD $3.00\n\n"
         "Subtotal: $5.50\nTax: $0.20\nTotal: $5.70\n"
     )
 
@@ -179,19 +181,40 @@ def test_total_discrepancy_flags(spark):
 def test_text_field_extraction(spark):
     from tillroll.operators.text_fields import extract_text_fields
 
-    # Invented receipt texts.
+    # Made-up texts, one for each way that a field is found or missed.
     texts = {
-        "a": "MOOR GROCERS\n8 Quince Lane\nTurnips $4.15\nTotal $4.15",
-        "b": "HILL FOODS\nSubtotal $30.10 Tax $2.05 TOTAL $32.15\n2025-04-21 and 04/22/2025",
-        "c": "  \n555-0188\n9 Pond Street\nDale Bakery\nTOTAL: 3.10\n11/21/25",
-        "d": "   ",
+        "word alone": "total owed below\nsubtotal 7\ntaxi 3\nTOTAL :$ 12.5 later total 99\nTax\n$ 1",
+        "merchant fourth": "ab\n\n12 b\n1234 Plaza\nFar Too Late\n3-4-2024 then 2023-01-02",
+        "merchant third": "ab\n  \n5 Oak\n Tiny Kiosk \n2023-01-02 then 3-4-2024",
+        "blank": " \n ",
+    }
+    rows = [(k, {"rawText": v, "receipt": {}}, 0, k) for k, v in texts.items()]
+    got = {r[0]: tuple(r)[1:] for r in extract_text_fields(landing(spark, rows)).select("receipt_id", "merchant", "total", "tax", "date_text").collect()}
+    assert got == {
+        "word alone": ("total owed below", Decimal("12.50"), Decimal("1.00"), None),
+        "merchant fourth": (None, None, None, "3-4-2024"),
+        "merchant third": ("Tiny Kiosk", None, None, "2023-01-02"),
     }
-    rows = [(k, {"success": True, "rawText": v, "receipt": {"merchant": None, "items": []}}, 0, k) for k, v in texts.items()]
-    got = {r["receipt_id"]: r for r in extract_text_fields(landing(spark, rows)).collect()}
-    assert set(got) == {"a", "b", "c"}
-    assert (got["a"]["merchant"], got["a"]["total"], got["a"]["tax"], got["a"]["date_text"]) == ("MOOR GROCERS", Decimal("4.15"), None, None)
-    assert (got["b"]["total"], got["b"]["tax"], got["b"]["date_text"]) == (Decimal("32.15"), Decimal("2.05"), "2025-04-21")
-    assert (got["c"]["merchant"], got["c"]["total"], got["c"]["date_text"]) == ("Dale Bakery", Decimal("3.10"), "11/21/25")
+
+
+def test_one_odd_field_does_not_reject_a_reply(spark):
+    from tillroll.sources.ocr import read_ocr_payloads
+
+    # Made-up replies: a number where a list belongs, and objects with something after them.
+    good = '{"status": "done", "result": {"establishment": "S", "taxes": 0.2, "total": 3, "lineItems": [{}]}}'
+    texts = {"odd field": good, "padded": f"\n {good}\t", "trailing": good + " x", "two": "{},{}", "brace": "{}}", "list": "[{}]", "empty": "", "object": "{}", "missing": None}
+    got = {r.receipt_id: (r.shape, r.line_count, r.reject_reason is None) for r in read_ocr_payloads(landing(spark, [(k, v, 0, k) for k, v in texts.items()])).collect()}
+    assert {k for k, v in got.items() if v[0] == "bare"} == {"odd field", "padded", "object"} == {k for k, v in got.items() if v[2]}
+    assert got["odd field"][1] == 1
+    assert norm_rows(spark, [("r", good, 0, "a")])["r"]["status"] == "completed"
+
+
+def test_receipts_that_are_not_completed_keep_no_values(spark):
+    failed = {"status": "failed", "result": {"establishment": "S", "dateISO": "2025-01-02T03:04:05", "total": 3}}
+    done = reply([], establishment="S", dateISO="2025-01-02T03:04:05.123Z", total=3)
+    rows = {r.receipt_id: r for r in ops.settle_headers(ops.normalize_replies(landing(spark, [("f", failed, 0, "a"), ("d", done, 0, "b")]))).collect()}
+    assert (rows["f"].merchant, rows["f"].receipt_date, rows["f"].receipt_time, rows["f"].total_amount) == (None,) * 4
+    assert (rows["d"].merchant, rows["d"].receipt_date, rows["d"].receipt_time) == ("S", dt.date(2025, 1, 2), "03:04:05")
 
 
 def test_odd_numbers_spoil_only_their_own_values(spark):

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same, rows
 from tillroll.plans import ingest as plan
+from tillroll.plans.core_layer import read_core
+from tillroll.sources.runs import committed_runs
 from tillroll.sources.tables import Tables
 from tillroll.streaming import ingest as sing
 from tillroll.streaming import job_status as sjs
@@ -33,12 +35,16 @@ def test_stream_ingest_equals_batch_with_restart(spark):
     split_into_files(t.receipt_landing, src, 4, "created_at")
     ckpt = os.path.join(root, "ckpt")
     # First run: two files only, then stop; second run picks up the rest from the checkpoint.
-    q = sing.start_ingest_stream(spark, src + "/part00[12]", root, ckpt, max_files_per_trigger=1)
+    q = sing.start_ingest_stream(spark, src + "/part00[12]", t.store_registry, root, ckpt, max_files_per_trigger=1)
     q.awaitTermination()
-    q = sing.start_ingest_stream(spark, src + "/part*", root, ckpt, max_files_per_trigger=1)
+    q = sing.start_ingest_stream(spark, src + "/part*", t.store_registry, root, ckpt, max_files_per_trigger=1, compact_after=3)
     q.awaitTermination()
-    # Replaying everything from a fresh checkpoint into the same folders changes nothing.
-    headers, lines, rejects = sing.stream_view(spark, root, t.store_registry)
+    layer = read_core(spark, root)
+    assert len(committed_runs(spark, root)) == 1  # the fourth batch had the layer rewritten
+    # Replaying everything from a fresh checkpoint into the same tables changes nothing.
+    sing.start_ingest_stream(spark, src + "/part*", t.store_registry, root, ckpt + "-2").awaitTermination()
+    headers, lines, rejects = sing.stream_view(spark, root, t.store_registry), read_core(spark, root).lines.drop("id"), read_core(spark, root).rejects
+    assert layer.headers.count() == read_core(spark, root).headers.count()
     batch = plan.ingest(t.receipt_landing, t.store_registry)
     assert_same(rows(headers.collect()), rows(batch.headers.select(*plan.HEADER_COLUMNS).collect()))
     assert_same(rows(lines.collect()), rows(batch.lines.collect()))

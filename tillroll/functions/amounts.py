@@ -23,16 +23,16 @@ WIDE = "decimal(38,10)"
 
 _LEADING = r"^-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
 _LEADING_FLOAT = r"^[\s\u00a0]*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
-_TINY = r"^-?[0-9]+(?:\.[0-9]+)?[eE]-[0-9]+$"
+_WITH_EXPONENT = r"^-?[0-9]+(?:\.[0-9]+)?[eE][+-]?[0-9]+$"
 
 
 def clean_amount(c: Column) -> Column:
     """Strip all but digits, '.' and '-', then parse the leading number (wide decimal).
 
-    A number with a negative exponent, as JSON writes what is left of a rounded sum, is 0.
+    A number with an exponent, as JSON writes very small and very large ones, counts as given.
     """
-    digits = F.regexp_replace(F.regexp_replace(c, _TINY, "0"), r"[^0-9.\-]", "")
-    return F.regexp_extract(digits, _LEADING, 0).try_cast(WIDE)
+    digits = F.regexp_replace(c, r"[^0-9.\-]", "")
+    return F.when(c.rlike(_WITH_EXPONENT), c.try_cast("double").try_cast(WIDE)).otherwise(F.regexp_extract(digits, _LEADING, 0).try_cast(WIDE))
 
 
 def leading_number(c: Column) -> Column:

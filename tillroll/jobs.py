@@ -43,7 +43,7 @@ def ingest_receipts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def explode_line_items(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
-    return ingest_ops.explode_line_items(ingest_ops.core_frame(t.receipt_landing))
+    return ingest_ops.explode_line_items(ingest_ops.normalize_replies(t.receipt_landing))
 
 
 def read_ocr_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -51,15 +51,15 @@ def read_ocr_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validate_receipts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ingest_ops.validate_receipts(ingest_ops.core_frame(_t(spark, base_dir).receipt_landing))
+    return ingest_ops.validate_receipts(ingest_ops.normalize_replies(_t(spark, base_dir).receipt_landing))
 
 
 def render_receipt_text(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ingest_ops.render_receipt_text(ingest_ops.core_frame(_t(spark, base_dir).receipt_landing))
+    return ingest_ops.render_receipt_text(ingest_ops.normalize_replies(_t(spark, base_dir).receipt_landing))
 
 
 def total_discrepancies(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ingest_ops.total_discrepancies(ingest_ops.core_frame(_t(spark, base_dir).receipt_landing))
+    return ingest_ops.total_discrepancies(ingest_ops.normalize_replies(_t(spark, base_dir).receipt_landing))
 
 
 def resolve_stores(spark: SparkSession, base_dir: str) -> DataFrame:

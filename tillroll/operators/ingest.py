@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import clean_amount, to_money
 from tillroll.functions.text import blank_to_null, empty_to_null, is_blank, trim_ws
-from tillroll.sources.ocr import latest_per_receipt, with_reply
+from tillroll.sources.ocr import latest_per_receipt, reject_reason, with_reply
 
 MSG_OCR_FAILED_PREFIX = "Processing failed: "
 MSG_UNKNOWN_ERROR = "Unknown error"
@@ -61,6 +61,11 @@ def receipt_date_of(R: Column) -> Column:
     return F.coalesce(parse_date_text(F.split(iso, "T").getItem(0)), parse_date_text(R["date"]))
 
 
+def receipt_time_of(R: Column) -> Column:
+    """Time part of ``dateISO`` as ``HH:mm:ss``, without fraction or zone, else NULL."""
+    return F.nullif(F.regexp_extract(R["dateISO"], r"T([0-9]{2}:[0-9]{2}:[0-9]{2})", 1), F.lit(""))
+
+
 def core_lines(R: Column) -> Column:
     """Cleaned, kept lines of a reply as ``array<struct>`` with their original 0-based positions."""
     numbered = F.transform(
@@ -151,13 +156,13 @@ def mean_confidence(R: Column, default: float) -> Column:
 
 
 CORE_COLUMNS = [
-    "receipt_id", "user_id", "created_at", "source_file", "status", "merchant", "receipt_date", "has_line_array",
+    "receipt_id", "user_id", "created_at", "source_file", "status", "merchant", "receipt_date", "receipt_time", "has_line_array",
     "items", "item_sum", "ocr_total", "rc_subtotal", "rc_tax", "rc_total", "ocr_text", "confidence",
     "terminal", "done_reply", "processing_errors", "warnings",
 ]
 
 
-def normalize_replies(landing: DataFrame, dedupe: bool = True) -> DataFrame:
+def normalize_replies(landing: DataFrame, dedupe: bool = True, with_rejects: bool = False) -> DataFrame:
     """Parse, clean, reconcile, render and validate landed replies, one row per receipt.
 
     Returns every accepted (JSON object) receipt with the columns used by the
@@ -165,15 +170,15 @@ def normalize_replies(landing: DataFrame, dedupe: bool = True) -> DataFrame:
     ``item_sum``, ``ocr_total``, ``rc_subtotal``/``rc_tax``/``rc_total``
     (reconciled, before status), ``ocr_text``, ``confidence``, ``terminal``,
     ``status``, ``processing_errors`` and ``warnings``. Rejected payloads are
-    left out; see :func:`tillroll.sources.ocr.payload_rejects`.
+    left out (see :func:`tillroll.sources.ocr.payload_rejects`), or kept with their
+    ``reject_reason`` and without status if ``with_rejects``; then ``payload_hash`` stays too.
     """
-    from tillroll.session import spread
-
-    df = with_reply(spread(landing, "receipt_id")).withColumn("payload_hash", F.xxhash64("payload"))
+    df = with_reply(landing).withColumn("payload_hash", F.xxhash64("payload"))
     R = F.col("R")
     df = (
         df.withColumn("merchant", blank_to_null(R["establishment"]))
         .withColumn("receipt_date", receipt_date_of(R))
+        .withColumn("receipt_time", receipt_time_of(R))
         .withColumn("has_line_array", R["lineItems"].isNotNull())
         .withColumn("items", F.coalesce(core_lines(R), F.array().cast(f"array<{ITEM_TYPE}>")))
         .withColumn("item_sum", _sum_totals(F.col("items")))
@@ -193,7 +198,7 @@ def normalize_replies(landing: DataFrame, dedupe: bool = True) -> DataFrame:
     df = df.withColumn(
         "ocr_text",
         render_text(
-            F.col("merchant"),
+            R["establishment"],
             empty_to_null(R["address"]),
             empty_to_null(R["phoneNumber"]),
             F.col("receipt_date"),
@@ -244,15 +249,15 @@ def normalize_replies(landing: DataFrame, dedupe: bool = True) -> DataFrame:
             .when(done, F.when(F.size(F.col("processing_errors")) > 0, F.lit("failed")).otherwise(F.lit("completed")))
             .otherwise(F.lit("processing")),
         )
-        .select(*CORE_COLUMNS, "shape", "payload_hash")
+        .withColumn("reject_reason", reject_reason(F.col("payload"), F.col("shape")))
+        .withColumn("status", F.when(F.col("reject_reason").isNull(), F.col("status")))
+        .select(*CORE_COLUMNS, "reject_reason", "payload_hash")
     )
     # De-duplicate the cleaned rows, not the raw JSON: the shuffle on receipt_id then moves
     # only the cleaned columns, and parsing runs where the data already lives.
     if dedupe:
         df = latest_per_receipt(df)
-    return df.filter(F.col("shape") != "rejected").drop("shape", "payload_hash")
-
-
+    return df if with_rejects else df.filter(F.col("reject_reason").isNull()).drop("reject_reason", "payload_hash")
 
 
 def core_frame(landing: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -263,14 +268,15 @@ def core_frame(landing: DataFrame, dedupe: bool = True) -> DataFrame:
 
 
 def settle_headers(norm: DataFrame) -> DataFrame:
-    """Core header columns: amounts and item count only for completed receipts."""
+    """Core header columns: merchant, date, amounts and item count only for completed receipts."""
     completed = F.col("status") == "completed"
     return norm.select(
         "receipt_id",
         "user_id",
         "status",
-        "merchant",
-        "receipt_date",
+        F.when(completed, F.col("merchant")).alias("merchant"),
+        F.when(completed, F.col("receipt_date")).alias("receipt_date"),
+        F.when(completed, F.col("receipt_time")).alias("receipt_time"),
         F.when(completed, F.col("rc_subtotal")).try_cast("decimal(10,2)").alias("subtotal_amount"),
         F.when(completed, F.col("rc_tax")).try_cast("decimal(10,2)").alias("tax_amount"),
         F.when(completed, F.col("rc_total")).try_cast("decimal(10,2)").alias("total_amount"),

@@ -17,9 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.text import uuid_from
 from tillroll.operators import dimensions, enrich, flat, labels
 from tillroll.plans.flat_reports import FlatLayer
-from tillroll.plans.ingest import HEADER_COLUMNS, IngestResult
 from tillroll.sources import sinks
-from tillroll.sources.ocr import latest_per_receipt
 
 
 def _write_version(spark: SparkSession, root: str, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None) -> int:
@@ -44,39 +42,6 @@ def read_version(spark: SparkSession, root: str, table: str, version: int | None
     return spark.read.parquet(f"{root.rstrip('/')}/v={v}/{table}")
 
 
-# ------------------------------------------------------------------ core ingest
-def publish_ingest(spark: SparkSession, result: IngestResult, root: str) -> int:
-    """Write core receipts (partitioned by receipt month), numbered lines, rejects and new stores.
-
-    Rows are merged with the previous version by receipt_id: a receipt seen
-    again with a newer upload replaces its header and lines, so re-running the
-    same input changes nothing.
-    """
-    headers = result.headers.select(*HEADER_COLUMNS, "ocr_raw_text")
-    lines = result.lines.withColumn("id", uuid_from(F.lit("line"), F.col("receipt_id"), F.col("line_no")))
-    prev_h = read_version(spark, root, "receipts")
-    if prev_h is not None:
-        prev_h = prev_h.drop("receipt_month")
-        merged = latest_per_receipt(prev_h.withColumn("source_file", F.lit("")).unionByName(headers.withColumn("source_file", F.lit(""))))
-        headers = merged.drop("source_file")
-        keep = headers.select("receipt_id", "created_at")
-        prev_l = read_version(spark, root, "receipt_items")
-        lines_all = prev_l.join(prev_h.select("receipt_id", "created_at"), "receipt_id").unionByName(
-            lines.join(result.headers.select("receipt_id", "created_at"), "receipt_id")
-        )
-        lines = lines_all.join(keep, ["receipt_id", "created_at"], "left_semi").drop("created_at").dropDuplicates(["id"])
-    return _write_version(
-        spark, root,
-        {
-            "receipts": headers.withColumn("receipt_month", F.date_format("receipt_date", "yyyy-MM")),
-            "receipt_items": lines,
-            "rejects": result.rejects,
-            "new_stores": result.new_stores,
-        },
-        partition_by={"receipts": ["receipt_month"]},
-    )
-
-
 # ------------------------------------------------------------------ enhanced layer
 def publish_enhancement(spark: SparkSession, receipts: DataFrame, stores: DataFrame, feed: DataFrame | None,
                         core_items: DataFrame, root: str, full_rebuild: bool = False) -> DataFrame:

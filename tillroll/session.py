@@ -76,17 +76,3 @@ def materialize(df, eager: bool = True):
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=eager)
 
-
-def spread(df, *keys: str):
-    """Spread an input with fewer partitions than cores before CPU-heavy per-row work.
-
-    A small table stored as one Parquet row group is read by one task; JSON
-    parsing on it would then use a single core. Large inputs already have at
-    least one partition per core, and are returned unchanged (no shuffle).
-    With ``keys`` the rows are hash-partitioned on them (no sort, and a later
-    grouping or window on the same keys reuses the partitioning).
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, *keys) if keys else df.repartition(target)
-    return df

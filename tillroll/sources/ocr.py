@@ -55,14 +55,25 @@ def parse_payload(payload: Column) -> Column:
     return F.from_json(payload, PAYLOAD_DDL, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
 
 
+def is_json_object(text: Column) -> Column:
+    """True for text that is one JSON object and nothing else.
+
+    Spark's JSON readers stop at the end of the first value. Inside brackets,
+    whatever follows the object breaks the array or lengthens it.
+    """
+    whole = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(whole & F.regexp_replace(text, r"^\s+", "").startswith("{"), F.lit(False))
+
+
 def with_reply(df: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Add ``doc`` (parsed payload), ``shape`` and the reply's ``reply_status``, ``reply_message`` and ``R``.
 
     The reply is the payload itself when bare and its ``rawData`` when wrapped;
-    ``R`` is the reply's ``result`` struct (NULL when absent).
+    ``R`` is the reply's ``result`` struct (NULL when absent). A field of an
+    unexpected type is NULL; it doesn't reject the reply.
     """
     doc = F.col("doc")
-    is_object = doc.isNotNull() & doc["_corrupt"].isNull()
+    is_object = doc.isNotNull() & is_json_object(F.col(payload_col))
     wrapped = is_object & doc["receipt"].isNotNull()
     return (
         df.withColumn("doc", parse_payload(F.col(payload_col)))
@@ -113,9 +124,7 @@ def read_ocr_payloads(landing: DataFrame) -> DataFrame:
     Repeats are kept; ``reject_reason`` is set exactly for rejected files, so
     accepted plus rejected rows equal the input.
     """
-    from tillroll.session import spread
-
-    parsed = with_reply(spread(landing, "receipt_id"))
+    parsed = with_reply(landing)
     return parsed.select(
         "receipt_id",
         "created_at",

@@ -1,19 +1,15 @@
-"""Continuous receipt ingest over a landing folder read as a stream.
-
-Each micro-batch is cleaned with the same per-row expressions as batch
-ingest (:func:`tillroll.operators.ingest.normalize_replies`) and written to
-``<root>/cleaned/batch_id=<id>``, overwriting that one folder. A batch that
-is replayed after a failure therefore rewrites identical files: together with
-the stream checkpoint this gives exactly-once results without a transactional
-table format.
-
-The published view reads all batch folders and applies what depends on other
-rows: the newest landed row per receipt wins (a newer ``created_at``
-replaces an older one; identical or older rows change nothing), rejected
-payloads go to the reject output, and merchants are linked to stores. Because
-cleaning is per row and the cross-row steps run on the union, the result does
-not depend on how rows fell into batches and equals batch ingest over the same
-rows.
+"""Continuous receipt ingest: landed replies read as a stream into the published core layer.
+
+Each micro-batch is one run of :func:`tillroll.plans.core_layer.publish_core`:
+headers, lines, rejects and new stores of the receipts that it changes are
+there, together, when the batch ends, and nothing else is read or written
+again. A reply counts only if it is newer than what is stored, so a batch that
+is replayed after a failure changes nothing: with the stream's checkpoint that
+gives exactly-once results.
+
+Only store links depend on what lands later: a shop's earlier receipt may come
+in a later batch. :func:`stream_view` therefore links the stored merchants in
+the order of their receipts, as batch ingest does.
 """
 
 from __future__ import annotations
@@ -21,13 +17,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.operators import ingest as ops
 from tillroll.operators.stores import resolve_stores
+from tillroll.plans.core_layer import compact_core, publish_core, read_core
 from tillroll.plans.ingest import HEADER_COLUMNS
-from tillroll.sources.ocr import latest_per_receipt, reject_reason, with_reply
+from tillroll.sources.runs import committed_runs
 
 LANDING_SCHEMA = "receipt_id string, user_id string, created_at timestamp, source_file string, payload string"
 
@@ -37,66 +32,39 @@ STREAM_COLUMNS = [
 ]
 
 
-def clean_batch(batch: DataFrame) -> DataFrame:
-    """Cleaned core columns of one batch plus the keys of rejected rows (``rejected`` flag)."""
-    base = latest_per_receipt(batch)
-    parsed = with_reply(base)
-    rejected = parsed.filter(F.col("shape") == "rejected").select(
-        "receipt_id", "user_id", "created_at", "source_file",
-        F.lit(True).alias("rejected"),
-        reject_reason(F.col("payload"), F.col("shape")).alias("reject_reason"),
-    )
-    accepted = ops.normalize_replies(base, dedupe=False).select(*ops.CORE_COLUMNS).withColumn("rejected", F.lit(False))
-    return accepted.unionByName(rejected, allowMissingColumns=True)
+def start_ingest_stream(spark: SparkSession, landing_path: str, registry: DataFrame, root: str, checkpoint: str,
+                        max_files_per_trigger: int | None = None, glob: str | None = None, available_now: bool = True,
+                        compact_after: int = 50) -> StreamingQuery:
+    """Start the ingest stream from a folder (or file glob) of landing Parquet files.
 
-
-def start_ingest_stream(spark: SparkSession, landing_path: str, root: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None, glob: str | None = None, available_now: bool = True) -> StreamingQuery:
-    """Start the ingest stream from a folder (or file glob) of landing Parquet files."""
+    After ``compact_after`` runs the layer is rewritten as one, so readers never face more.
+    """
     reader = spark.readStream.schema(LANDING_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    stream = reader.parquet(landing_path)
-    out = os.path.join(root, "cleaned")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        clean_batch(batch).write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
+        session = batch.sparkSession
+        publish_core(session, batch, registry, root)
+        if len(committed_runs(session, root)) > compact_after:
+            compact_core(session, root)
 
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = reader.parquet(landing_path).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def cleaned_rows(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(root, "cleaned"))
-
-
-def stream_view(spark: SparkSession, root: str, registry: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``(headers, lines, rejects)`` over everything the stream has written so far."""
-    latest = latest_per_receipt(cleaned_rows(spark, root).drop("batch_id"))
-    rejects = latest.filter("rejected").select("receipt_id", "user_id", "created_at", "source_file", "reject_reason")
-    accepted = latest.filter(~F.col("rejected"))
-    settled = ops.settle_headers(accepted)
-    links, _ = resolve_stores(settled, registry)
-    headers = settled.join(links.select("receipt_id", "store_id"), "receipt_id", "left").select(*HEADER_COLUMNS)
-    return headers, ops.explode_line_items(accepted), rejects
-
-
-def publish(headers: DataFrame, lines: DataFrame, out_root: str, batch_name: str) -> None:
-    """Write headers (partitioned by receipt month) and lines of one published version."""
-    base = os.path.join(out_root, batch_name)
-    headers.withColumn("receipt_month", F.date_format("receipt_date", "yyyy-MM")).write.mode("overwrite").partitionBy(
-        "receipt_month"
-    ).parquet(os.path.join(base, "receipts"))
-    lines.write.mode("overwrite").parquet(os.path.join(base, "receipt_items"))
+def stream_view(spark: SparkSession, root: str, registry: DataFrame) -> DataFrame:
+    """Headers of everything that has landed, linked to stores as if it had landed in order."""
+    headers = read_core(spark, root).headers.drop("store_id")
+    links, _ = resolve_stores(headers, registry)
+    return headers.join(links.select("receipt_id", "store_id"), "receipt_id", "left").select(*HEADER_COLUMNS)
 
 
 def run_stream_ingest(spark: SparkSession, landing_path: str, registry: DataFrame, root: str,
                       glob: str | None = None) -> DataFrame:
     """Process all available landing files and return the ingested headers."""
-    q = start_ingest_stream(spark, landing_path, root, os.path.join(root, "_checkpoint"), glob=glob)
-    q.awaitTermination()
-    headers, _, _ = stream_view(spark, root, registry)
-    return headers.select(*STREAM_COLUMNS)
+    start_ingest_stream(spark, landing_path, registry, root, os.path.join(root, "_checkpoint"), glob=glob).awaitTermination()
+    return stream_view(spark, root, registry).select(*STREAM_COLUMNS)
