@@ -76,26 +76,25 @@ CORE_DDL = "id string, user_id string, store_id string, status string, total_amo
 
 
 def test_enhanced_from_converted_payload(spark):
-    # Invented normalized document without an OCR result.
-    doc = {"success": True, "confidence": 0.92, "receipt": {"merchant": "Kroger #5", "date": "2025-08-01", "total": 31.46,
-           "items": [{"name": "Bananas", "quantity": 2, "unitPrice": 1.5}, {"name": "Almond Milk", "totalPrice": "3.49"},
-                     {"name": "", "totalPrice": 0}]}}
+    # Made-up document without an OCR result, to be converted.
+    doc = {"confidence": 0.7, "receipt": {"merchant": "SAFEWAY 31", "date": "2024-12-30", "time": "21:05:00", "total": 52.25, "items": [
+        {"name": "Whole Carrot", "quantity": 3, "unitPrice": 0.25}, {"total": "$6.10", "price": 2}, {"name": "Rice Pudding", "quantity": 0, "line_total": 4},
+    ]}}
     receipts = spark.createDataFrame([core_receipt("r1", doc), core_receipt("bad", None), core_receipt("arr", [1, 2])], CORE_DDL)
     stores = spark.createDataFrame([], "id string, name string")
     u = {r["receipt_id"]: r for r in enrich.unify_payloads(enrich.unified_results(receipts)).collect()}
     assert set(u) == {"r1"}
-    assert u["r1"]["source"] == "converted" and u["r1"]["establishment"] == "Kroger #5"
-    assert u["r1"]["date_iso"] == "2025-08-01T00:00:00" and u["r1"]["total"] == "31.46"
-    assert u["r1"]["line_names"] == ["Bananas", "Almond Milk", "Item 3"]
-    assert u["r1"]["line_totals"] == ["3", '"3.49"', "0"]
+    assert (u["r1"]["source"], u["r1"]["establishment"], u["r1"]["establishment_confidence"]) == ("converted", "SAFEWAY 31", 0.7)
+    assert u["r1"]["date_iso"] == "2024-12-30T21:05:00" and u["r1"]["total"] == "52.25"
+    assert u["r1"]["line_names"] == ["Whole Carrot", "Item 2", "Rice Pudding"]
+    assert u["r1"]["line_totals"] == ["0.75", '"$6.10"', "4"]
     e = enrich.enhanced_frame(receipts, stores)
     r = e.collect()[0]
-    assert (r["normalized_name"], r["store_type"], r["price_range"]) == ("Kroger", "grocery", "mid-range")
-    assert (r["grand_total_cents"], r["shopping_category"], r["budget_category"], r["estimated_people"]) == (3146, "convenience", "moderate", 1)
-    assert (r["data_completeness_score"], r["ai_confidence_score"]) == (100, 94)
+    assert (r["normalized_name"], r["store_type"], r["price_range"]) == ("Safeway", "grocery", "mid-range")
+    assert (r["grand_total_cents"], r["shopping_category"], r["budget_category"], r["estimated_people"]) == (5225, "grocery", "moderate", 1)
+    assert (r["data_completeness_score"], r["ai_confidence_score"]) == (100, 83)
     items = {i["line_no"]: i for i in enrich.enhanced_items(e).collect()}
-    assert items[0]["line_total_cents"] == 300 and items[0]["category"] == "produce" and items[0]["nutrition_category"] == "healthy"
-    assert items[1]["category"] == "dairy" and items[2]["name"] == "Item 3"
+    assert [(items[k]["line_total_cents"], items[k]["category"], items[k]["nutrition_category"]) for k in range(3)] == [(75, "produce", "healthy"), (0, "other", "neutral"), (400, "pantry", "neutral")]
 
 
 def test_basket_bands(spark):

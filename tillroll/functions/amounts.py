@@ -40,6 +40,11 @@ def leading_number(c: Column) -> Column:
     return F.regexp_extract(c, _LEADING_FLOAT, 1).try_cast(WIDE)
 
 
+def out_of_range(c: Column, fitted: Column) -> Column:
+    """True when the text starts with a number that its column, ``fitted``, couldn't take."""
+    return F.coalesce(c.rlike(_LEADING_FLOAT), F.lit(False)) & fitted.isNull()
+
+
 def to_money(c: Column, precision: int = 10, scale: int = 2) -> Column:
     """Round half away from zero to ``scale`` digits and fit ``decimal(precision, scale)``."""
     return F.round(c, scale).try_cast(f"decimal({precision},{scale})")

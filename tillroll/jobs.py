@@ -15,6 +15,7 @@ from tillroll.operators import dimensions as dim
 from tillroll.operators import enrich as en
 from tillroll.operators import ingest as ingest_ops
 from tillroll.operators import labels as lb
+from tillroll.plans import all_layers, core_layer, enhanced_layer
 from tillroll.plans import enhanced_reports as er
 from tillroll.plans import exports as ex
 from tillroll.plans import flat_reports as fr
@@ -433,6 +434,30 @@ def _table_files(tables, name: str) -> dict[str, str | None]:
     return {"path": tables.base_dir, "glob": f"{name}.parquet"}
 
 
+# ---------------------------------------------------------------- published layers
+def write_core_tables(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Publish landed replies as the core layer under ``root`` (default: a new scratch folder) and read it back."""
+    t, root = _t(spark, base_dir), root or _stream_root(spark, "core-layer")
+    core_layer.publish_core(spark, t.receipt_landing, t.store_registry, root)
+    return core_layer.core_summary(core_layer.read_core(spark, root))
+
+
+def write_enhanced_layer(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Publish stored receipts as the enhanced layer under ``root`` (default: a new scratch folder) and read it back."""
+    t, root = _t(spark, base_dir), root or _stream_root(spark, "enhanced-layer")
+    enhanced_layer.publish_enhanced(spark, t.core_receipts, t.core_receipt_items, t.store_registry, t.label_feed, root)
+    layer = enhanced_layer.read_enhanced(spark, root)
+    return enhanced_layer.published_outcomes(layer.receipts, layer.rejects)
+
+
+def refresh_receipt_layers(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Take landed replies through all three layers under ``root`` (default: a new scratch folder) in one run."""
+    t, root = _t(spark, base_dir), root or _stream_root(spark, "all-layers")
+    all_layers.publish_all_layers(spark, t.receipt_landing, t.store_registry, root)
+    return all_layers.layers_side_by_side(spark, root)
+
+
+# ---------------------------------------------------------------- streams
 def stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest the landing table read as a stream of arrival batches."""
     from tillroll.streaming.ingest import run_stream_ingest

@@ -20,10 +20,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.amounts import cents, leading_number
+from tillroll.functions.amounts import cents, leading_number, out_of_range
 from tillroll.functions.rules import chain_match, item_class, nutrition_of
 from tillroll.functions.text import empty_to_null
-from tillroll.session import materialize
+from tillroll.operators.ingest import parse_date_text, receipt_date_of, receipt_time_of
+from tillroll.sources.ocr import is_json_object
 
 DEFAULT_CONVERTED_CONFIDENCE = 0.9
 DEFAULT_OCR_CONFIDENCE = 0.8
@@ -80,9 +81,9 @@ _V_LINE = (
     "struct<desc:variant,descClean:variant,qty:variant,price:variant,lineTotal:variant,unit:variant,confidence:variant>"
 )
 _V_RESULT = (
-    "struct<establishment:variant,date:variant,dateISO:variant,total:variant,subTotal:variant,tax:variant,"
+    "struct<establishment:variant,phoneNumber:variant,paymentMethod:variant,taxes:variant,date:variant,dateISO:variant,total:variant,subTotal:variant,tax:variant,"
     "currency:variant,establishmentConfidence:variant,totalConfidence:variant,dateConfidence:variant,"
-    "addressNorm:struct<city:variant,state:variant,postcode:variant>,customFields:struct<URL:variant>,"
+    "addressNorm:struct<city:variant,state:variant,postcode:variant>,customFields:struct<URL:variant,StoreID:variant,CardLast4Digits:variant>,"
     f"lineItems:array<{_V_LINE}>>"
 )
 _V_ITEM = (
@@ -146,7 +147,7 @@ def unified_results(receipts: DataFrame) -> DataFrame:
     p = F.col("llm_processed_data")
     parsed = (
         receipts.filter(F.col("status") == "completed")
-        .filter(F.json_object_keys(p).isNotNull())
+        .filter(is_json_object(p))
         .select(
             F.col("id").alias("receipt_id"), "user_id", "store_id", "total_amount", "created_at",
             F.from_json(p, STORED_PAYLOAD_DDL).alias("d"),
@@ -181,6 +182,11 @@ def unified_results(receipts: DataFrame) -> DataFrame:
         _text(raw["addressNorm"]["state"]).alias("state"),
         _text(raw["addressNorm"]["postcode"]).alias("postcode"),
         _text(raw["customFields"]["URL"]).alias("url"),
+        _text(raw["phoneNumber"]).alias("phoneNumber"),
+        _text(raw["paymentMethod"]).alias("paymentMethod"),
+        _text(raw["customFields"]["StoreID"]).alias("storeNumber"),
+        _text(raw["customFields"]["CardLast4Digits"]).alias("cardLast4"),
+        F.coalesce(F.transform(_v(raw["taxes"], "$", "array<variant>"), _text), F.array().cast("array<string>")).alias("taxes"),
         F.coalesce(_raw_lines(raw["lineItems"]), F.array().cast(f"array<{LINE_TYPE}>")).alias("lineItems"),
     )
     converted_struct = F.struct(
@@ -202,6 +208,8 @@ def unified_results(receipts: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("state"),
         F.lit(None).cast("string").alias("postcode"),
         F.lit(None).cast("string").alias("url"),
+        *(F.lit(None).cast("string").alias(c) for c in ("phoneNumber", "paymentMethod", "storeNumber", "cardLast4")),
+        F.array().cast("array<string>").alias("taxes"),
         _converted_lines(receipt["items"]).alias("lineItems"),
     )
     is_raw = raw.isNotNull()
@@ -215,7 +223,7 @@ def unified_results(receipts: DataFrame) -> DataFrame:
 def unify_errors(receipts: DataFrame) -> DataFrame:
     """Completed receipts whose payload cannot be unified, with the reason."""
     p = F.col("llm_processed_data")
-    return receipts.filter((F.col("status") == "completed") & F.json_object_keys(p).isNull()).select(
+    return receipts.filter((F.col("status") == "completed") & ~is_json_object(p)).select(
         F.col("id").alias("receipt_id"),
         F.when(p.isNull(), F.lit("no payload stored"))
         .otherwise(F.lit("payload is not a JSON object")).alias("error"),
@@ -245,7 +253,7 @@ def transaction_date_text(R: Column) -> Column:
 
 
 def enhanced_frame(receipts: DataFrame, stores: DataFrame) -> DataFrame:
-    """Enhanced receipt rows with all derived columns (persisted: many reports read it)."""
+    """Enhanced receipt rows with all derived columns."""
     u = unified_results(receipts)
     names = stores.select(F.col("id").alias("store_id"), F.col("name").alias("_registry_name"))
     R = F.col("R")
@@ -299,15 +307,47 @@ def enhanced_frame(receipts: DataFrame, stores: DataFrame) -> DataFrame:
                 (F.least(F.lit(95), F.col("data_completeness_score") + 10) + F.col("ocr_confidence") * 100) / 2 + 0.5
             ).cast("int"),
         )
-        .withColumn("transaction_date", _parse_transaction_date(F.col("transaction_date_text")))
+        .withColumn("transaction_date", parse_date_text(F.col("transaction_date_text")))
     )
-    return materialize(df.drop("_registry_name", "T"))
+    return df.drop("_registry_name", "T")
 
 
-def _parse_transaction_date(t: Column) -> Column:
-    from tillroll.operators.ingest import parse_date_text
+def enhanced_headers(enhanced: DataFrame) -> DataFrame:
+    """Published headers of enhanced receipts, with ``error``: why a receipt can't be published, else NULL.
 
-    return parse_date_text(t)
+    One value that its column can't take, in the header or in any line, holds back the whole receipt.
+    """
+    R = F.col("R")
+    whole_cents = lambda text: F.coalesce(cents(leading_number(text)), F.lit(0))
+    too_large = lambda text: out_of_range(text, cents(leading_number(text)))
+    odd_line = F.exists(
+        R["lineItems"],
+        lambda x: too_large(x["price"]) | too_large(x["lineTotal"]) | out_of_range(x["qty"], leading_number(x["qty"]).try_cast("decimal(10,3)")),
+    )
+    odd = too_large(R["total"]) | too_large(R["subTotal"]) | too_large(R["tax"]) | F.exists(R["taxes"], too_large) | odd_line
+    date = receipt_date_of(R)
+    return enhanced.select(
+        "receipt_id",
+        "store_name",
+        "normalized_name",
+        R["city"].alias("city"),
+        R["storeNumber"].alias("store_number"),
+        R["phoneNumber"].alias("phone"),
+        date.alias("transaction_date"),
+        receipt_time_of(R).alias("transaction_time"),
+        R["paymentMethod"].alias("payment_method"),
+        R["cardLast4"].alias("card_last4"),
+        F.coalesce(empty_to_null(R["currency"]), F.lit("USD")).alias("currency"),
+        whole_cents(R["subTotal"]).alias("subtotal_cents"),
+        whole_cents(R["tax"]).alias("tax_total_cents"),
+        F.transform(R["taxes"], whole_cents).alias("tax_breakdown_cents"),
+        *(F.lit(0).cast("long").alias(c) for c in ("fees_cents", "discounts_cents", "tips_cents")),
+        "grand_total_cents",
+        F.col("item_count").cast("long").alias("item_count"),
+        "data_completeness_score",
+        "ai_confidence_score",
+        F.when(date.isNull(), "no transaction date").when(odd, "a value doesn't fit its column").alias("error"),
+    )
 
 
 def enhance_receipts(enhanced: DataFrame) -> DataFrame:

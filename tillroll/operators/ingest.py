@@ -171,7 +171,7 @@ def normalize_replies(landing: DataFrame, dedupe: bool = True, with_rejects: boo
     (reconciled, before status), ``ocr_text``, ``confidence``, ``terminal``,
     ``status``, ``processing_errors`` and ``warnings``. Rejected payloads are
     left out (see :func:`tillroll.sources.ocr.payload_rejects`), or kept with their
-    ``reject_reason`` and without status if ``with_rejects``; then ``payload_hash`` stays too.
+    ``reject_reason`` and without status if ``with_rejects``; then ``shape`` and ``payload_hash`` stay too.
     """
     df = with_reply(landing).withColumn("payload_hash", F.xxhash64("payload"))
     R = F.col("R")
@@ -251,13 +251,13 @@ def normalize_replies(landing: DataFrame, dedupe: bool = True, with_rejects: boo
         )
         .withColumn("reject_reason", reject_reason(F.col("payload"), F.col("shape")))
         .withColumn("status", F.when(F.col("reject_reason").isNull(), F.col("status")))
-        .select(*CORE_COLUMNS, "reject_reason", "payload_hash")
+        .select(*CORE_COLUMNS, "shape", "reject_reason", "payload_hash")
     )
     # De-duplicate the cleaned rows, not the raw JSON: the shuffle on receipt_id then moves
     # only the cleaned columns, and parsing runs where the data already lives.
     if dedupe:
         df = latest_per_receipt(df)
-    return df if with_rejects else df.filter(F.col("reject_reason").isNull()).drop("reject_reason", "payload_hash")
+    return df if with_rejects else df.filter(F.col("reject_reason").isNull()).drop("shape", "reject_reason", "payload_hash")
 
 
 def core_frame(landing: DataFrame, dedupe: bool = True) -> DataFrame:

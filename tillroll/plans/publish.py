@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import uuid_from
-from tillroll.operators import dimensions, enrich, flat, labels
-from tillroll.plans.flat_reports import FlatLayer
+from tillroll.operators import dimensions
 from tillroll.sources import sinks
 
 
@@ -42,53 +41,6 @@ def read_version(spark: SparkSession, root: str, table: str, version: int | None
     return spark.read.parquet(f"{root.rstrip('/')}/v={v}/{table}")
 
 
-# ------------------------------------------------------------------ enhanced layer
-def publish_enhancement(spark: SparkSession, receipts: DataFrame, stores: DataFrame, feed: DataFrame | None,
-                        core_items: DataFrame, root: str, full_rebuild: bool = False) -> DataFrame:
-    """Enrich receipts not yet enhanced (all with ``full_rebuild``) and write the five tables as one version.
-
-    Returns a one-row report of processed and error counts. Receipts whose
-    payload cannot be unified go to the ``rejects`` table with their reason.
-    """
-    done = None if full_rebuild else read_version(spark, root, "ai_parsed_receipts")
-    todo = receipts if done is None else receipts.join(
-        done.select(F.col("receipt_id").alias("id")), "id", "left_anti"
-    )
-    e = enrich.enhanced_frame(todo, stores)
-    empty_feed = spark.createDataFrame([], "label_kind string, label_key string, labels string, labeled_at timestamp, source string")
-    fd = feed if feed is not None else empty_feed
-    new_receipts = enrich.enhance_receipts(e)
-    new_items = enrich.enhanced_items(e)
-    new_insights = labels.overlay_insight_labels(e, fd)
-    new_stores = enrich.resolve_enhanced_stores(e)
-    errors = enrich.unify_errors(todo)
-    if done is not None:
-        new_receipts = done.unionByName(new_receipts)
-        new_items = read_version(spark, root, "ai_parsed_items").unionByName(new_items)
-        new_insights = read_version(spark, root, "shopping_insights").unionByName(new_insights)
-        new_stores = enrich.merge_enhanced_stores(read_version(spark, root, "enhanced_stores"), new_stores)
-    catalog = dimensions.build_product_catalog(core_items, receipts)
-    _write_version(spark, root, {
-        "enhanced_stores": new_stores,
-        "ai_parsed_receipts": new_receipts,
-        "ai_parsed_items": new_items,
-        "product_catalog": catalog,
-        "shopping_insights": new_insights,
-        "rejects": errors,
-    })
-    return e.agg(F.count(F.lit(1)).alias("processed")).crossJoin(errors.agg(F.count(F.lit(1)).alias("errors")))
-
-
-# ------------------------------------------------------------------ flat layer
-def publish_flat(spark: SparkSession, layer: FlatLayer, root: str) -> int:
-    """Write flat headers and items with deterministic ids, and rejects; reruns add no duplicates."""
-    return _write_version(spark, root, {
-        "custom_receipts": layer.headers.withColumn("id", uuid_from(F.lit("flat"), F.col("receipt_id"))),
-        "custom_receipt_items": flat.flat_item_ids(layer.items),
-        "rejects": layer.rejects,
-    })
-
-
 # ------------------------------------------------------------------ dimensions
 def publish_users(spark: SparkSession, fresh: DataFrame, root: str) -> int:
     """Merge freshly built users into the stored user table by user_id."""
