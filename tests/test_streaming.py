@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same, rows
 from tillroll.plans import ingest as plan
 from tillroll.plans.core_layer import read_core
-from tillroll.sources.runs import committed_runs
+from tillroll.sources.runs import committed_runs, read_runs
 from tillroll.sources.tables import Tables
 from tillroll.streaming import ingest as sing
 from tillroll.streaming import job_status as sjs
@@ -99,11 +99,18 @@ def test_job_status_ignores_events_after_settlement(spark):
     out = os.path.join(root, "out")
     q = sjs.start_job_status_stream(spark, src + "/part*", out, os.path.join(root, "ckpt"), max_files_per_trigger=1)
     q.awaitTermination()
-    emitted = spark.read.schema(sjs.OUTPUT_SCHEMA).parquet(out).collect()
+    emitted = read_runs(spark, out, "settled").collect()
     ids = sorted(r["receipt_id"] for r in emitted)
     assert ids == ["r1", "r2", "r3", "r4", "r5", "r6"]
     r1 = [r for r in emitted if r["receipt_id"] == "r1"][0]
     assert r1["final_status"] == "completed"
+    # Settled receipts are kept once, not as state; a batch that comes again, and a rewrite as one run, change nothing.
+    assert [r.receipt_id for r in read_runs(spark, out, "open").where("run = 7").collect()] == ["r7"]
+    before = rows(sjs.job_status_view(spark, out).collect())
+    for b, limit in ((batches[0] + batches[6], 50), (batches[2], 3)):
+        sjs.take_events(spark, spark.createDataFrame(b, schema), out, limit)
+        assert_same(rows(sjs.job_status_view(spark, out).collect()), before)
+    assert committed_runs(spark, out) == [9]
 
 
 def test_rate_audit_counts_late_requests_in_their_own_window(spark, tmp_path):

@@ -15,6 +15,7 @@ from tillroll.operators import dimensions as dim
 from tillroll.operators import enrich as en
 from tillroll.operators import ingest as ingest_ops
 from tillroll.operators import labels as lb
+from tillroll.operators import products
 from tillroll.plans import all_layers, core_layer, enhanced_layer
 from tillroll.plans import enhanced_reports as er
 from tillroll.plans import exports as ex
@@ -22,6 +23,7 @@ from tillroll.plans import flat_reports as fr
 from tillroll.plans import ingest as ingest_plan
 from tillroll.plans import receipts as rc
 from tillroll.plans import spending as sp
+from tillroll.plans import uploads
 from tillroll.sources import uploads as up
 from tillroll.sources.ocr import read_ocr_payloads as _read_ocr_payloads
 from tillroll.sources.tables import Tables
@@ -251,6 +253,26 @@ def upload_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     return up.upload_manifest(_t(spark, base_dir).upload_files)
 
 
+def match_product_names(spark: SparkSession, base_dir: str, max_share: float = 0.2) -> DataFrame:
+    t = _t(spark, base_dir)
+    return products.match_product_names(t.core_receipts, t.core_receipt_items, max_share)
+
+
+def items_bought_together(spark: SparkSession, base_dir: str, min_receipts: int = 2) -> DataFrame:
+    t = _t(spark, base_dir)
+    return products.items_bought_together(t.core_receipts, t.core_receipt_items, min_receipts)
+
+
+def product_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return products.product_price_history(t.core_receipts, t.core_receipt_items)
+
+
+def settle_upload_status(spark: SparkSession, base_dir: str, as_of: dt.datetime = uploads.DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, base_dir)
+    return uploads.settle_upload_status(t.upload_files, t.upload_receipts, t.receipt_landing, t.ocr_status_feed, as_of)
+
+
 # ---------------------------------------------------------------- flat layer
 def _flat(spark: SparkSession, base_dir: str) -> fr.FlatLayer:
     return fr.flat_layer(_t(spark, base_dir).receipt_landing)

@@ -5,174 +5,114 @@ earliest event). The first terminal event by time (ties: smallest event id)
 no later than ``started_at + 60 s`` decides: ``done`` completes, ``failed`` /
 ``error`` fail with ``Processing failed: <message>``. Without one the receipt
 fails by timeout at ``started_at + 60 s``. Statuses compare trimmed and
-lower-cased; repeated events (same event id) count once.
-
-The stream keeps a small state per receipt (earliest upload, earliest event,
-earliest terminal event) in ``applyInPandasWithState`` and emits the receipt
-once, when the event-time watermark passes ``started_at + 60 s``: from then on
-no event that could change the decision can arrive. The watermark allows
-events up to two hours late. :func:`settle_job_status` is the batch twin with
-the same rules; at the end of a bounded input it settles the receipts whose
-window the watermark has not passed yet.
+lower-cased.
+
+All of that follows from three minimums, which merge in any order and take no
+notice of repeated events. The stream reduces each micro-batch to them and
+merges them with those of receipts that are still open. A receipt is settled
+once the watermark, two hours behind the latest event, has passed its time: it
+moves to the settled rows, for good, and later events of it are ignored. Open
+and settled receipts are committed together, so a replayed batch changes nothing.
 """
 
 from __future__ import annotations
 
 import os
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from tillroll.session import materialize
+from tillroll.sources.runs import committed_runs, read_runs, write_run
 
 TIMEOUT_SECONDS = 60
-LATENESS = "2 hours"
+LATENESS_HOURS = 2
 MSG_TIMEOUT = "Processing timeout - results not available after polling"
 MSG_PREFIX = "Processing failed: "
 MSG_UNKNOWN = "Unknown error"
 
 EVENT_SCHEMA = "event_id long, receipt_id string, ts timestamp, status string, message string"
-OUTPUT_SCHEMA = "receipt_id string, started_at timestamp, final_status string, decided_at timestamp, message string"
-STATE_SCHEMA = "up_ts long, any_ts long, t_ts long, t_id long, t_status string, t_msg string, settled boolean"
+PARTS = ["uploaded", "seen", "ended"]
+#: Runs after which all settled receipts are written as one.
+COMPACT_AFTER = 50
 
 
-def _norm(status):
-    return F.lower(F.trim(status))
+def first_events(events: DataFrame) -> DataFrame:
+    """Per receipt the earliest upload, the earliest event of any kind and the earliest terminal event."""
+    status = F.lower(F.trim("status"))
+    ended = F.when(status.isin("done", "failed", "error"), F.struct("ts", "event_id", status.alias("status"), "message"))
+    return events.select("receipt_id", F.when(status == "uploaded", F.col("ts")).alias("uploaded"), F.col("ts").alias("seen"), ended.alias("ended")).groupBy("receipt_id").agg(
+        *(F.min(c).alias(c) for c in PARTS)
+    )
 
 
-def settle_job_status(events: DataFrame) -> DataFrame:
-    """Batch twin: the settled status of every receipt in an event table."""
-    ev = events.dropDuplicates(["event_id"]).withColumn("s", _norm(F.col("status")))
-    starts = ev.groupBy("receipt_id").agg(
-        F.coalesce(F.min(F.when(F.col("s") == "uploaded", F.col("ts"))), F.min("ts")).alias("started_at")
-    )
-    deadline = F.col("started_at") + F.expr(f"INTERVAL {TIMEOUT_SECONDS} SECONDS")
-    term = (
-        ev.filter(F.col("s").isin("done", "failed", "error"))
-        .join(starts, "receipt_id")
-        .filter(F.col("ts") <= deadline)
-        .groupBy("receipt_id")
-        .agg(F.min_by(F.struct("ts", "s", "message"), F.struct("ts", "event_id")).alias("t"))
-    )
-    out = starts.join(term, "receipt_id", "left")
-    failed_msg = F.concat(F.lit(MSG_PREFIX), F.coalesce(F.when(F.col("t.message") != "", F.col("t.message")), F.lit(MSG_UNKNOWN)))
-    return out.select(
-        "receipt_id",
-        "started_at",
-        F.when(F.col("t").isNull() | (F.col("t.s") != "done"), F.lit("failed")).otherwise(F.lit("completed")).alias("final_status"),
-        F.coalesce(F.col("t.ts"), deadline).alias("decided_at"),
-        F.when(F.col("t").isNull(), F.lit(MSG_TIMEOUT)).when(F.col("t.s") == "done", F.lit(None)).otherwise(failed_msg).alias("message"),
-    )
+def _started() -> F.Column:
+    return F.coalesce("uploaded", "seen")
 
 
-def _decide(receipt_id: str, st: tuple) -> pd.DataFrame:
-    up_ts, any_ts, t_ts, _t_id, t_status, t_msg = st[:6]
-    started = up_ts if up_ts is not None else any_ts
-    deadline = started + TIMEOUT_SECONDS * 1_000_000
-    if t_ts is not None and t_ts <= deadline:
-        ok = t_status == "done"
-        msg = None if ok else MSG_PREFIX + (t_msg if t_msg else MSG_UNKNOWN)
-        row = (receipt_id, started, "completed" if ok else "failed", t_ts, msg)
-    else:
-        row = (receipt_id, started, "failed", deadline, MSG_TIMEOUT)
-    df = pd.DataFrame([row], columns=["receipt_id", "started_at", "final_status", "decided_at", "message"])
-    for c in ("started_at", "decided_at"):
-        df[c] = pd.to_datetime(df[c], unit="us")
-    return df
-
-
-_TERMINAL = ("done", "failed", "error")
-_EMPTY = pd.DataFrame({c: pd.Series(dtype="object") for c in ["receipt_id", "started_at", "final_status", "decided_at", "message"]})
-
-
-def _settle_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a receipt's new events into its state; emit the decision once the state times out.
-
-    After the decision the receipt stays in state as settled, without a timeout,
-    so events are ignored however late they come and the receipt is emitted
-    exactly once. That is one small row for each receipt ever settled.
-    """
-    (receipt_id,) = key
-    if state.hasTimedOut:
-        st = state.get
-        state.update(st[:6] + (True,))
-        yield _decide(receipt_id, st)
-        return
-    if state.exists and state.get[6]:
-        for _ in batches:
-            pass
-        yield _EMPTY
-        return
-    up_ts, any_ts, t_ts, t_id, t_status, t_msg = state.get[:6] if state.exists else (None, None, None, None, None, None)
-    for pdf in batches:
-        ts_col = pdf["ts"].to_numpy(dtype="datetime64[us]").astype("int64").tolist()
-        statuses = pdf["status"].tolist()
-        ids = pdf["event_id"].tolist()
-        msgs = pdf["message"].tolist()
-        for ts, status, eid, msg in zip(ts_col, statuses, ids, msgs):
-            s = status.strip().lower() if isinstance(status, str) else ""
-            any_ts = ts if any_ts is None or ts < any_ts else any_ts
-            if s == "uploaded" and (up_ts is None or ts < up_ts):
-                up_ts = ts
-            if s in _TERMINAL and (t_ts is None or (ts, eid) < (t_ts, t_id)):
-                t_ts, t_id, t_status, t_msg = ts, int(eid), s, msg if isinstance(msg, str) else None
-    st = (up_ts, any_ts, t_ts, t_id, t_status, t_msg, False)
-    started = up_ts if up_ts is not None else any_ts
-    deadline = (started + TIMEOUT_SECONDS * 1_000_000) // 1000 + 1
-    watermark = state.getCurrentWatermarkMs()
-    if deadline > watermark:
-        state.update(st)
-        state.setTimeoutTimestamp(deadline)
-        yield _EMPTY
-        return
-    # The watermark already passed this receipt's window: it is settled now.
-    state.update(st[:6] + (True,))
-    yield _decide(receipt_id, st)
-
-
-def job_status_stream(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Streaming settlement: one output row per receipt, emitted once it is settled."""
-    # Ship the state function with its helpers, so executors need not have this package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return (
-        events.withWatermark("ts", lateness)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .groupBy("receipt_id")
-        .applyInPandasWithState(_settle_group, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+def decide(firsts: DataFrame) -> DataFrame:
+    """The final status of receipts, from their first events."""
+    deadline = F.timestamp_add("SECOND", F.lit(TIMEOUT_SECONDS), _started())
+    ended = F.when(F.col("ended.ts") <= deadline, F.col("ended"))
+    failure = F.concat(F.lit(MSG_PREFIX), F.coalesce(F.nullif("message", F.lit("")), F.lit(MSG_UNKNOWN)))
+    return firsts.select("receipt_id", _started().alias("started_at"), deadline.alias("deadline"), ended["ts"].alias("ts"), ended["status"].alias("status"), ended["message"].alias("message")).select(
+        "receipt_id",
+        "started_at",
+        F.when(F.col("status") == "done", "completed").otherwise("failed").alias("final_status"),
+        F.coalesce("ts", "deadline").alias("decided_at"),
+        F.when(F.col("status").isNull(), MSG_TIMEOUT).when(F.col("status") != "done", failure).alias("message"),
     )
 
 
-def start_job_status_stream(spark: SparkSession, events_path: str, out_path: str, checkpoint: str,
+def settle_job_status(events: DataFrame) -> DataFrame:
+    """Batch twin: the settled status of every receipt in an event table."""
+    return decide(first_events(events))
+
+
+def take_events(spark: SparkSession, batch: DataFrame, root: str, compact_after: int = COMPACT_AFTER) -> None:
+    """Merge a batch of events into the open receipts under ``root`` and settle those whose time is over."""
+    firsts, latest = first_events(batch), batch.select(F.max("ts").alias("latest"))
+    runs = committed_runs(spark, root)
+    if runs:
+        last = F.col("run") == runs[-1]
+        firsts = firsts.join(read_runs(spark, root, "settled").select("receipt_id"), "receipt_id", "left_anti")
+        firsts = firsts.unionByName(read_runs(spark, root, "open").where(last).drop("run")).groupBy("receipt_id").agg(*(F.min(c).alias(c) for c in PARTS))
+        latest = latest.unionByName(read_runs(spark, root, "clock").where(last).drop("run")).select(F.max("latest").alias("latest"))
+    firsts, latest = materialize(firsts), latest.first()[0]
+    watermark = F.lit(latest).cast("timestamp") - F.make_dt_interval(hours=F.lit(LATENESS_HOURS))
+    over = F.coalesce(F.timestamp_add("SECOND", F.lit(TIMEOUT_SECONDS), _started()) < watermark, F.lit(False))
+    settled = decide(firsts.where(over))
+    if whole := len(runs) >= compact_after:
+        settled = settled.unionByName(read_runs(spark, root, "settled").drop("run"))
+    clock = spark.createDataFrame([(latest,)], "latest timestamp")
+    write_run(spark, root, {"settled": settled, "open": firsts.where(~over), "clock": clock}, full=whole)
+
+
+def start_job_status_stream(spark: SparkSession, events_path: str, root: str, checkpoint: str,
                             max_files_per_trigger: int | None = None, glob: str | None = None) -> StreamingQuery:
+    """Settle receipts from a folder (or file glob) of event files; settled ones are in the table ``settled`` under ``root``."""
     reader = spark.readStream.schema(EVENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return (
-        job_status_stream(reader.parquet(events_path))
-        .writeStream.format("parquet")
-        .option("path", out_path)
+        reader.parquet(events_path)
+        .writeStream.foreachBatch(lambda batch, _: take_events(batch.sparkSession, batch, root))
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
 
 
+def job_status_view(spark: SparkSession, root: str) -> DataFrame:
+    """Settled receipts, and open ones as they would be settled if no more events came."""
+    still_open = read_runs(spark, root, "open").where(F.col("run") == committed_runs(spark, root)[-1])
+    return read_runs(spark, root, "settled").drop("run").unionByName(decide(still_open))
+
+
 def run_job_status(spark: SparkSession, events_path: str, root: str, glob: str | None = None) -> DataFrame:
-    """Process all available events; receipts still open at the end are settled by the batch twin."""
-    out = os.path.join(root, "settled")
-    q = start_job_status_stream(spark, events_path, out, os.path.join(root, "_checkpoint"), glob=glob)
-    q.awaitTermination()
-    emitted = spark.read.schema(OUTPUT_SCHEMA).parquet(out)
-    reader = spark.read.schema(EVENT_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    events = reader.parquet(events_path)
-    rest = settle_job_status(events).join(emitted.select("receipt_id"), "receipt_id", "left_anti")
-    return emitted.unionByName(rest)
+    """Process all available events and return every receipt's final status."""
+    start_job_status_stream(spark, events_path, root, os.path.join(root, "_checkpoint"), glob=glob).awaitTermination()
+    return job_status_view(spark, root)
