@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from tillroll.llm import near_copies as nc
 
 
@@ -41,3 +43,18 @@ def test_equals_all_pairs(spark):
 
 def test_empty_table(spark):
     assert nc.group_near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_pairs_grow_with_the_entries_and_not_with_their_square():
+    region, group = np.zeros(5000, int), np.arange(5000)
+    a, b = nc.pairs_in_order(region, group, 8)
+    assert len({*zip(a, b)}) == sum(5000 - k for k in range(1, 9))
+    # Two texts on both sides of a large group meet, and no pair lies within the group.
+    group[1:-1] = 7
+    assert {*zip(*nc.pairs_in_order(region, group, 8))} >= {(0, 4999), (0, 1), (4998, 4999)}
+    a, b = nc.pairs_in_order(region, group, 8)
+    assert len(a) < 40 and (group[a] != group[b]).all()
+
+
+def test_similar_sets_pass_the_sketch(spark):
+    assert nc.least_agreement(100) == 96 and 45 < nc.least_agreement(75) < 60

@@ -3,9 +3,15 @@
 Each tree orders all texts by its own part of their signatures. Texts that agree
 on the first values of a tree stand in one region, and within it those with the
 longest common prefix stand side by side, so a crowded region is searched at
-greater depth by itself. Neighbours in any order are candidates; a candidate is a
-link only if the full sets of word shingles are similar enough. Linked texts form
-groups. Texts with equal sets are one entry from the start.
+greater depth by itself. Neighbours whose signatures agree often enough are
+candidates; a candidate is a link only if the full sets of word shingles are
+similar enough. Linked texts form groups.
+
+The search goes on in rounds, and only between texts that are still in different
+groups. Neighbours of one group then count as one, so texts on both sides of a
+large group come to stand side by side. A round makes at most a fixed number of
+pairs for each text, and the rounds end when no pair is left to compare. Texts
+with equal sets are one entry from the start.
 """
 
 from __future__ import annotations
@@ -16,15 +22,17 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.text_batches import raw_texts, text_slices
+from tillroll.llm.text_batches import ragged, raw_texts, text_slices
 from tillroll.session import materialize
 
 TREES, SHARED, DEPTH = 16, 2, 6
 #: How many places ahead in a tree's order a text looks for candidates.
 AHEAD = 8
+#: Pieces that the copies of one text are dealt to.
+PIECES = 256
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -57,13 +65,13 @@ def shingles(text: bytes, hashes: WordHashes, size: int = 5) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id``, ``n_shingles``, ``digest`` of the set, and ``regions`` and ``orders``: for each tree the first values and the rest."""
+    """``id``, ``n_shingles``, ``digest`` of the set, ``regions`` and ``orders``, for each tree the first values and the rest, and a ``sketch`` of all values, four bits each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         salt = _mixed(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64) * MULTIPLIER)[:, None] | np.uint64(1)
         for batch in text_slices(batches, "text"):
-            count, digest, regions, orders = [], [], [], []
+            count, digest, regions, orders, sketch = [], [], [], [], []
             for text in raw_texts(batch.column("text")):
                 own = shingles(text, hashes)
                 count.append(len(own))
@@ -71,83 +79,99 @@ def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                     digest.append(None)
                     regions.append([])
                     orders.append([])
+                    sketch.append(None)
                     continue
                 least = reduce(np.minimum, (((own[k : k + 4096] * salt) >> np.uint64(32)).min(1) for k in range(0, len(own), 4096)))
-                least = least.astype(">u4").reshape(TREES, DEPTH)
                 digest.append(xxhash.xxh3_128_digest(own.tobytes()))
+                bits = (_mixed(least * MULTIPLIER) & np.uint64(15)).astype(np.uint8)
+                sketch.append((bits[::2] << 4 | bits[1::2]).tobytes())
+                least = least.astype(">u4").reshape(TREES, DEPTH)
                 regions.append([xxhash.xxh3_64_intdigest(bytes([t]) + least[t, :SHARED].tobytes()) - (1 << 63) for t in range(TREES)])
                 orders.append([least[t, SHARED:].tobytes() for t in range(TREES)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(count, pa.int64()), pa.array(digest, pa.binary()), pa.array(regions, pa.list_(pa.int64())), pa.array(orders, pa.list_(pa.binary()))],
-                ["id", "n_shingles", "digest", "regions", "orders"],
+                [batch.column("id"), pa.array(count, pa.int64()), pa.array(digest, pa.binary()), pa.array(regions, pa.list_(pa.int64())), pa.array(orders, pa.list_(pa.binary())), pa.array(sketch, pa.binary())],
+                ["id", "n_shingles", "digest", "regions", "orders", "sketch"],
             )
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, "id long, n_shingles long, digest binary, regions array<long>, orders array<binary>")
+    return rows.mapInArrow(run, "id long, n_shingles long, digest binary, regions array<long>, orders array<binary>, sketch binary")
+
+
+def least_agreement(percent: int) -> int:
+    """Equal values that two sketches need: five deviations below what sets of this similarity have on average."""
+    values, equal = TREES * DEPTH, percent / 100 + (1 - percent / 100) / 16
+    return int(values * equal - 5 * (values * equal * (1 - equal)) ** 0.5)
+
+
+def pairs_in_order(region: np.ndarray, group: np.ndarray, ahead: int, seen: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Places of neighbours in one region but different groups, the later one from place ``seen`` on.
+
+    Neighbours are at most ``ahead`` places apart, or so many runs of one group apart, which then are one place each.
+    """
+    starts = np.flatnonzero(np.concatenate([[True], (region[1:] != region[:-1]) | (group[1:] != group[:-1])]))
+    ends = np.append(starts[1:], len(region)) - 1
+    left, right = [], []
+    for apart in range(1, ahead + 1):
+        left += [np.arange(max(0, len(region) - apart)), ends[:-apart]]
+        right += [np.arange(apart, max(apart, len(region))), starts[apart:]]
+    a, b = np.concatenate(left), np.concatenate(right)
+    near = (b >= seen) & (region[a] == region[b]) & (group[a] != group[b])
+    return a[near], b[near]
 
 
-def neighbours(entries: DataFrame) -> DataFrame:
-    """``a``, ``b`` and ``apart``: entries of one region, at most ``AHEAD`` places apart in a tree's order.
+def neighbours(entries: DataFrame, trees: int, ahead: int, percent: int) -> DataFrame:
+    """``a``, ``b``, their groups ``in_a`` and ``in_b``, and how many values of their sketches ``agree``.
 
     The orders are dealt out by range, so a crowded region spreads over many
     tasks. The rows at both ends of every task are paired once more with those of
     the tasks beside it.
     """
-    kind = "a long, b long, apart int, region long, rest binary, id long"
+    own = ["region", "rest", "id", "component", "sketch"]
+    kind = "a long, b long, in_a long, in_b long, agree int, region long, rest binary, id long, component long, sketch binary"
+    names = [part.split()[0] for part in kind.split(", ")]
+    kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
+    types = [kinds[part.split()[1]] for part in kind.split(", ")]
+    enough = least_agreement(percent)
 
-    def pairs(region: np.ndarray, ids: np.ndarray, seen: int) -> list[np.ndarray]:
-        found = []
-        for apart in range(1, min(AHEAD, len(ids) - 1) + 1):
-            at = np.flatnonzero(region[apart:] == region[:-apart])
-            at = at[at + apart >= seen]
-            a, b = ids[at], ids[at + apart]
-            found.append(np.stack([np.minimum(a, b), np.maximum(a, b), np.full(len(at), apart)]))
-        return found
+    def edge(rows: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([*(pa.nulls(rows.num_rows, t) for t in types[:5]), *rows.columns], names)
 
     def run(batches: Iterator[pa.RecordBatch], ends: bool = True) -> Iterator[pa.RecordBatch]:
-        none = lambda n, t: pa.nulls(n, t)
         tail, first = None, 0
         for batch in batches:
             if not batch.num_rows:
                 continue
-            if ends and first < AHEAD:
-                head = batch.slice(0, AHEAD - first)
-                first += head.num_rows
-                yield pa.RecordBatch.from_arrays([none(head.num_rows, pa.int64()), none(head.num_rows, pa.int64()), none(head.num_rows, pa.int32()), *head.columns], kind_names)
+            if ends and first < ahead:
+                yield edge(batch.slice(0, ahead - first))
+                first += min(batch.num_rows, ahead - first)
             table = pa.Table.from_batches([*([tail] if tail else []), batch]).combine_chunks()
-            found = pairs(table["region"].to_numpy(), table["id"].to_numpy(), tail.num_rows if tail else 0)
-            if found:
-                a, b, apart = np.concatenate(found, 1)
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(apart.astype(np.int32)), none(len(a), pa.int64()), none(len(a), pa.binary()), none(len(a), pa.int64())], kind_names)
-            tail = table.slice(max(0, table.num_rows - AHEAD)).combine_chunks().to_batches()[0]
+            region, ids, group = (table[c].to_numpy() for c in ("region", "id", "component"))
+            sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(ids), -1)
+            a, b = pairs_in_order(region, group, ahead, tail.num_rows if tail else 0)
+            for k in range(0, len(a), 100_000):
+                x, y = a[k : k + 100_000], b[k : k + 100_000]
+                unlike = sketch[x] ^ sketch[y]
+                agree = (unlike < 16).sum(1) + ((unlike & 15) == 0).sum(1)
+                x, y, agree = x[agree >= enough], y[agree >= enough], agree[agree >= enough]
+                x, y = np.where(ids[x] < ids[y], x, y), np.where(ids[x] < ids[y], y, x)
+                found = [ids[x], ids[y], group[x], group[y], agree.astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, found), *(pa.nulls(len(x), t) for t in types[5:])], names)
+            # The last rows, and the last row of the last runs of one group, meet the next batch.
+            turns = np.flatnonzero((region[1:] != region[:-1]) | (group[1:] != group[:-1]))[-ahead:]
+            stay = np.union1d(turns, np.arange(max(0, len(ids) - ahead), len(ids)))
+            tail = table.take(pa.array(stay)).combine_chunks().to_batches()[0]
         if ends and tail:
-            n = tail.num_rows
-            yield pa.RecordBatch.from_arrays([none(n, pa.int64()), none(n, pa.int64()), none(n, pa.int32()), *tail.columns], kind_names)
+            yield edge(tail)
 
-    kind_names = [part.split()[0] for part in kind.split(", ")]
-    rows = entries.select("id", F.explode(F.arrays_zip("regions", "orders")).alias("t")).select(F.col("t.regions").alias("region"), F.col("t.orders").alias("rest"), "id")
-    # A region of one entry has no neighbours; most are such, and needn't be sorted.
-    crowded = rows.groupBy("region").agg(F.count("*").alias("n")).where("n > 1").select("region")
-    found = materialize(rows.join(crowded, "region").select("region", "rest", "id").repartitionByRange("region", "rest", "id").sortWithinPartitions("region", "rest", "id").mapInArrow(run, kind))
-    ends = found.where("id is not null").select("region", "rest", "id").distinct().coalesce(1).sortWithinPartitions("region", "rest", "id")
-    across = ends.mapInArrow(lambda batches: run(batches, ends=False), kind)
-    both = found.where("id is null").unionByName(across).where("a <> b")
-    return both.groupBy("a", "b").agg(F.min("apart").alias("apart"))
-
-
-def stragglers(entries: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs that ``neighbours`` leaves out in crowded regions and that could still join two groups.
-
-    Most of a crowded region ends up in one group. Each entry outside it is paired
-    with all entries of the region that are not in its own group.
-    """
-    placed = entries.join(groups, "id", "left").select("id", F.coalesce("component", "id").alias("component"), F.explode("regions").alias("region"))
-    parts = placed.groupBy("region", "component").agg(F.count("*").alias("n"))
-    mixed = parts.groupBy("region").agg(F.sum("n").alias("all"), F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("most")).where((F.col("all") > AHEAD + 1) & (F.col("parts") > 1))
-    inside = placed.join(mixed.select("region", F.col("most.component").alias("main")), "region")
-    outside = inside.where("component <> main").select("region", F.col("id").alias("x"), F.col("component").alias("own"))
-    pairs = inside.join(outside, "region").where("component <> own")
-    return pairs.select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
+    rows = entries.select("id", "component", "sketch", F.explode(F.arrays_zip(F.slice("regions", 1, trees).alias("region"), F.slice("orders", 1, trees).alias("rest"))).alias("t"))
+    rows = rows.select("t.region", "t.rest", "id", "component", "sketch")
+    # A region of one group has no pairs; most are such, and needn't be sorted.
+    mixed = rows.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("region")
+    order = ["region", "rest", "id"]
+    found = materialize(rows.join(mixed, "region").select(*own).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, kind))
+    edges = found.where("id is not null").select(*own).distinct().coalesce(1).sortWithinPartitions(*order)
+    across = edges.mapInArrow(lambda batches: run(batches, ends=False), kind)
+    return found.where("id is null").unionByName(across).select(*names[:5]).distinct()
 
 
 def linked(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFrame:
@@ -156,30 +180,20 @@ def linked(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, percen
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in text_slices(batches, "text"):
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([shingles(t, hashes).tobytes() for t in raw_texts(batch.column("text"))], pa.binary())], ["id", "own"])
-
-    @F.arrow_udf("boolean")
-    def alike(left: pa.Array, right: pa.Array) -> pa.Array:
-        found = []
-        for x, y in zip(left, right):
-            a, b = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-            small, large = (a, b) if len(a) <= len(b) else (b, a)
-            if 100 * len(small) < percent * len(large):
-                found.append(False)
-                continue
-            common = int((large[np.minimum(np.searchsorted(large, small), len(large) - 1)] == small).sum())
-            found.append(100 * common >= percent * (len(a) + len(b) - common))
-        return pa.array(found, pa.bool_())
+            own = [shingles(t, hashes).view(np.int64) for t in raw_texts(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), ragged(np.concatenate(own), np.array([len(x) for x in own]), pa.int64())], ["id", "own"])
 
     asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).join(asked, "id", "left_semi")
-    own = materialize(texts.mapInArrow(sets, "id long, own binary"))
+    own = materialize(texts.mapInArrow(sets, "id long, own array<long>"))
     left, right = own.select(F.col("id").alias("a"), F.col("own").alias("left")), own.select(F.col("id").alias("b"), F.col("own").alias("right"))
-    return pairs.select("a", "b").join(left, "a").join(right, "b").where(alike("left", "right")).select("a", "b")
+    common = F.size(F.array_intersect("left", "right"))
+    alike = 100 * common >= percent * (F.size("left") + F.size("right") - common)
+    return pairs.join(left, "a").join(right, "b").where(alike).select(*pairs.columns)
 
 
 def components(links: DataFrame) -> DataFrame:
-    """``id`` and ``component`` (the smallest id reachable) of every linked entry.
+    """``id`` and ``component`` (the smallest id reachable) of every linked entry; ``links`` are pairs ``a`` and ``b``.
 
     Each round takes the smallest component among an entry's neighbours and then
     that component's own component, so long chains shrink by more than half.
@@ -196,31 +210,40 @@ def components(links: DataFrame) -> DataFrame:
             return known
 
 
-def _between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs whose entries are in different groups."""
-    for side in ("a", "b"):
-        pairs = pairs.join(groups.select(F.col("id").alias(side), F.col("component").alias(f"in_{side}")), side, "left")
-    return pairs.where(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).select("a", "b")
-
-
 def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:
     """The group of near copies that every text belongs to.
 
     Returns ``id_col``, ``n_shingles`` and ``component_id``, the smallest id of the
     group. Null and empty texts have no shingles and are alone. Ids are unique
-    integers; other columns are not read. Neighbours side by side are compared
-    first, then those farther apart and the rest of crowded regions, but only
-    where they are still in different groups.
+    integers; other columns are not read.
     """
-    signed = materialize(signatures(docs, id_col, text_col))
-    entries = materialize(signed.where("digest is not null").groupBy("digest").agg(F.min(F.struct("id", "regions", "orders")).alias("e")).select("digest", "e.*"))
-    candidates = materialize(neighbours(entries))
-    links = materialize(linked(candidates.where("apart = 1"), docs, id_col, text_col, percent))
-    groups = components(links)
-    for farther in (lambda: _between(candidates.where("apart > 1"), groups), lambda: stragglers(entries, groups)):
-        found = materialize(linked(materialize(farther()), docs, id_col, text_col, percent))
-        if not found.isEmpty():
-            links = links.unionByName(found)
-            groups = components(links)
-    named = entries.select("digest", "id").join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
-    return signed.join(named, "digest", "left").select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))
+    signed = materialize(signatures(docs, id_col, text_col).withColumn("piece", F.pmod(F.xxhash64("id"), F.lit(PIECES))))
+    alone = signed.where("digest is null").select("id", "n_shingles", F.col("id").alias("component"))
+    signed = signed.where("digest is not null")
+    entries = materialize(signed.groupBy("digest").agg(F.min(F.struct("id", "regions", "orders", "sketch")).alias("e")).select("digest", "e.*"))
+    groups, compared, turn = entries.select("id", F.col("id").alias("component")), None, 0
+    while True:
+        # One tree joins most of a large group with one pair for each text; the others add what it missed.
+        trees, ahead = (1, 1) if not turn else (TREES, AHEAD)
+        pairs = neighbours(entries.join(groups, "id"), trees, ahead, percent)
+        if compared is not None:
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        if 0 < turn < 3:
+            # One link joins two groups, so the most alike pairs of theirs go first; later rounds compare all that are left.
+            best = Window.partitionBy(F.least("in_a", "in_b"), F.greatest("in_a", "in_b")).orderBy(F.desc("agree"), "a", "b")
+            pairs = pairs.withColumn("place", F.row_number().over(best)).where(F.col("place") <= 8 ** (turn - 1)).drop("place")
+        pairs = materialize(pairs)
+        turn += 1
+        if pairs.isEmpty():
+            if turn > 1:
+                break
+            continue
+        compared = pairs.select("a", "b") if compared is None else compared.unionByName(pairs.select("a", "b"))
+        links = materialize(linked(pairs, docs, id_col, text_col, percent).select(F.col("in_a").alias("a"), F.col("in_b").alias("b")))
+        if not links.isEmpty():
+            merged = components(links).select(F.col("id").alias("component"), F.col("component").alias("to"))
+            groups = materialize(groups.join(merged, "component", "left").select("id", F.coalesce("to", "component").alias("component")))
+    # Copies of one text look up its group in pieces.
+    named = signed.select("digest", "piece").distinct().join(entries.join(groups, "id").select("digest", "component"), "digest")
+    grouped = signed.join(named, ["digest", "piece"]).select("id", "n_shingles", "component").unionByName(alone)
+    return grouped.select(F.col("id").alias(id_col), "n_shingles", F.col("component").alias("component_id"))
