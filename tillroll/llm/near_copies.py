@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.id_filters import make_filter, passes
 from tillroll.llm.text_batches import ragged, raw_texts, text_slices
 from tillroll.session import materialize
 
@@ -119,7 +120,25 @@ def pairs_in_order(region: np.ndarray, group: np.ndarray, ahead: int, seen: int
     return a[near], b[near]
 
 
-def neighbours(entries: DataFrame, trees: int, ahead: int, percent: int) -> DataFrame:
+def crowded_places(signed: DataFrame) -> DataFrame:
+    """``tree``, ``region``, ``rest``, ``id`` and ``sketch`` of texts in regions that hold different sets; most texts have none."""
+    regions = signed.select(F.explode("regions").alias("region"), F.xxhash64("digest").alias("own")).groupBy("region").agg(F.min("own").alias("low"), F.max("own").alias("high"))
+    shipped = signed.sparkSession.sparkContext.broadcast(make_filter(regions.where("low < high"), "region"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            region = batch.column("regions").flatten().to_numpy()
+            at = np.flatnonzero(passes(shipped.value, region))
+            own = pa.array(at // TREES)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array((at % TREES).astype(np.int32)), pa.array(region[at]), batch.column("orders").flatten().take(pa.array(at)), batch.column("id").take(own), batch.column("sketch").take(own)],
+                ["tree", "region", "rest", "id", "sketch"],
+            )
+
+    return signed.select("id", "regions", "orders", "sketch").mapInArrow(run, "tree int, region long, rest binary, id long, sketch binary")
+
+
+def neighbours(places: DataFrame, ahead: int, percent: int) -> DataFrame:
     """``a``, ``b``, their groups ``in_a`` and ``in_b``, and how many values of their sketches ``agree``.
 
     The orders are dealt out by range, so a crowded region spreads over many
@@ -163,12 +182,17 @@ def neighbours(entries: DataFrame, trees: int, ahead: int, percent: int) -> Data
         if ends and tail:
             yield edge(tail)
 
-    rows = entries.select("id", "component", "sketch", F.explode(F.arrays_zip(F.slice("regions", 1, trees).alias("region"), F.slice("orders", 1, trees).alias("rest"))).alias("t"))
-    rows = rows.select("t.region", "t.rest", "id", "component", "sketch")
-    # A region of one group has no pairs; most are such, and needn't be sorted.
-    mixed = rows.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("region")
+    # A region of one group has no pairs and needn't be sorted.
+    groups = places.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    mixed = places.sparkSession.sparkContext.broadcast(make_filter(groups.where("low < high"), "region"))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(passes(mixed.value, batch.column("region").to_numpy())))
+
+    rows = places.select(*own).mapInArrow(keep, "region long, rest binary, id long, component long, sketch binary")
     order = ["region", "rest", "id"]
-    found = materialize(rows.join(mixed, "region").select(*own).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, kind))
+    found = materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, kind))
     edges = found.where("id is not null").select(*own).distinct().coalesce(1).sortWithinPartitions(*order)
     across = edges.mapInArrow(lambda batches: run(batches, ends=False), kind)
     return found.where("id is null").unionByName(across).select(*names[:5]).distinct()
@@ -177,15 +201,19 @@ def neighbours(entries: DataFrame, trees: int, ahead: int, percent: int) -> Data
 def linked(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFrame:
     """Those of the pairs whose full shingle sets have ``percent`` or more of their union in common."""
 
+    asked = docs.sparkSession.sparkContext.broadcast(make_filter(pairs.select(F.explode(F.array("a", "b")).alias("id")), "id"))
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in text_slices(batches, "text"):
-            own = [shingles(t, hashes).view(np.int64) for t in raw_texts(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), ragged(np.concatenate(own), np.array([len(x) for x in own]), pa.int64())], ["id", "own"])
-
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).join(asked, "id", "left_semi")
-    own = materialize(texts.mapInArrow(sets, "id long, own array<long>"))
+        for whole in batches:
+            few = whole.filter(pa.array(passes(asked.value, whole.column("id").to_numpy())))
+            for batch in text_slices([few], "text"):
+                own = [shingles(t, hashes).view(np.int64) for t in raw_texts(batch.column("text"))]
+                yield pa.RecordBatch.from_arrays([batch.column("id"), ragged(np.concatenate(own), np.array([len(x) for x in own]), pa.int64())], ["id", "own"])
+
+    # Texts stay where they are read; only the sets of those in a pair are shuffled.
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
+    own = texts.mapInArrow(sets, "id long, own array<long>")
     left, right = own.select(F.col("id").alias("a"), F.col("own").alias("left")), own.select(F.col("id").alias("b"), F.col("own").alias("right"))
     common = F.size(F.array_intersect("left", "right"))
     alike = 100 * common >= percent * (F.size("left") + F.size("right") - common)
@@ -220,12 +248,14 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     signed = materialize(signatures(docs, id_col, text_col).withColumn("piece", F.pmod(F.xxhash64("id"), F.lit(PIECES))))
     alone = signed.where("digest is null").select("id", "n_shingles", F.col("id").alias("component"))
     signed = signed.where("digest is not null")
-    entries = materialize(signed.groupBy("digest").agg(F.min(F.struct("id", "regions", "orders", "sketch")).alias("e")).select("digest", "e.*"))
+    entries = materialize(signed.groupBy("digest").agg(F.min("id").alias("id")))
+    places = materialize(crowded_places(signed))
     groups, compared, turn = entries.select("id", F.col("id").alias("component")), None, 0
     while True:
         # One tree joins most of a large group with one pair for each text; the others add what it missed.
         trees, ahead = (1, 1) if not turn else (TREES, AHEAD)
-        pairs = neighbours(entries.join(groups, "id"), trees, ahead, percent)
+        # Only the first copy of a text has a group, so the others drop out here.
+        pairs = neighbours(materialize(places.where(F.col("tree") < trees).join(groups, "id")), ahead, percent)
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         if 0 < turn < 3:
