@@ -11,8 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Bits of a filter, 8 MB in all.
-BITS = 1 << 26
+#: Bits of a filter, 2 MB in all.
+BITS = 1 << 24
 ROW_BYTES = 4096
 
 
