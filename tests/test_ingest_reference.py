@@ -161,13 +161,13 @@ def model_headers(landing_rows):
         elif status == "done" and R is not None:
             address = js_text(R.get("address")) or None
             phone = js_text(R.get("phoneNumber")) or None
-            text = render(merchant, address, phone, rdate, items, sub, tax, total)
+            text = render(est, address, phone, rdate, items, sub, tax, total)
             any_data = total > 0 or merchant is not None or len(text) > 10 or bool(items)
             st = "completed" if any_data else "failed"
         else:
             st = "processing"
         done = st == "completed"
-        out[rid] = (st, merchant, rdate, sub if done else None, tax if done else None, total if done else None,
+        out[rid] = (st, merchant if done else None, rdate if done else None, sub if done else None, tax if done else None, total if done else None,
                     len(items) if done else 0, text)
     return out
 

@@ -73,10 +73,10 @@ def with_reply(df: DataFrame, payload_col: str = "payload") -> DataFrame:
     unexpected type is NULL; it doesn't reject the reply.
     """
     doc = F.col("doc")
-    is_object = doc.isNotNull() & is_json_object(F.col(payload_col))
+    is_object = doc.isNotNull()
     wrapped = is_object & doc["receipt"].isNotNull()
     return (
-        df.withColumn("doc", parse_payload(F.col(payload_col)))
+        df.withColumn("doc", parse_payload(F.when(is_json_object(F.col(payload_col)), F.col(payload_col))))
         .withColumn(
             "shape",
             F.when(wrapped, F.lit("wrapped")).when(is_object, F.lit("bare")).otherwise(F.lit("rejected")),
