@@ -21,7 +21,7 @@ def make_filter(values: DataFrame, column: str) -> np.ndarray:
     place: Column = F.col(column).bitwiseAND(F.lit(BITS - 1)) + 1
     rows = values.select(F.bitmap_bucket_number(place).alias("row"), F.bitmap_bit_position(place).alias("bit")).groupBy("row").agg(F.bitmap_construct_agg("bit").alias("bits"))
     out = np.zeros((BITS // 8 // ROW_BYTES, ROW_BYTES), np.uint8)
-    for r in rows.toLocalIterator():
+    for r in rows.collect():
         out[r.row - 1] = np.frombuffer(bytes(r.bits), np.uint8)
     return out.ravel()
 

@@ -12,6 +12,8 @@ groups. Neighbours of one group then count as one, so texts on both sides of a
 large group come to stand side by side. A round makes at most a fixed number of
 pairs for each text, and the rounds end when no pair is left to compare. Texts
 with equal sets are one entry from the start.
+
+All joins sort and merge: both sides grow with the texts, so none is broadcast.
 """
 
 from __future__ import annotations
@@ -217,7 +219,7 @@ def linked(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, percen
     left, right = own.select(F.col("id").alias("a"), F.col("own").alias("left")), own.select(F.col("id").alias("b"), F.col("own").alias("right"))
     common = F.size(F.array_intersect("left", "right"))
     alike = 100 * common >= percent * (F.size("left") + F.size("right") - common)
-    return pairs.join(left, "a").join(right, "b").where(alike).select(*pairs.columns)
+    return pairs.join(left.hint("merge"), "a").join(right.hint("merge"), "b").where(alike).select(*pairs.columns)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -229,10 +231,10 @@ def components(links: DataFrame) -> DataFrame:
     both = materialize(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     known = materialize(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("component")).withColumnRenamed("a", "id"))
     while True:
-        near = both.join(known.withColumnRenamed("id", "b"), "b").groupBy("a").agg(F.min("component").alias("near")).withColumnRenamed("a", "id")
-        lower = known.join(near, "id").select("id", F.col("component").alias("old"), F.least("component", "near").alias("to"))
+        near = both.join(known.withColumnRenamed("id", "b").hint("merge"), "b").groupBy("a").agg(F.min("component").alias("near")).withColumnRenamed("a", "id")
+        lower = known.join(near.hint("merge"), "id").select("id", F.col("component").alias("old"), F.least("component", "near").alias("to"))
         jump = known.select(F.col("id").alias("to"), F.col("component").alias("further"))
-        moved = materialize(lower.join(jump, "to", "left").select("id", "old", F.least("to", "further").alias("component")))
+        moved = materialize(lower.join(jump.hint("merge"), "to", "left").select("id", "old", F.least("to", "further").alias("component")))
         known = moved.select("id", "component")
         if moved.where("old <> component").isEmpty():
             return known
@@ -255,9 +257,9 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         # One tree joins most of a large group with one pair for each text; the others add what it missed.
         trees, ahead = (1, 1) if not turn else (TREES, AHEAD)
         # Only the first copy of a text has a group, so the others drop out here.
-        pairs = neighbours(materialize(places.where(F.col("tree") < trees).join(groups, "id")), ahead, percent)
+        pairs = neighbours(materialize(places.where(F.col("tree") < trees).join(groups.hint("merge"), "id")), ahead, percent)
         if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+            pairs = pairs.join(compared.hint("merge"), ["a", "b"], "left_anti")
         if 0 < turn < 3:
             # One link joins two groups, so the most alike pairs of theirs go first; later rounds compare all that are left.
             best = Window.partitionBy(F.least("in_a", "in_b"), F.greatest("in_a", "in_b")).orderBy(F.desc("agree"), "a", "b")
@@ -272,8 +274,8 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         links = materialize(linked(pairs, docs, id_col, text_col, percent).select(F.col("in_a").alias("a"), F.col("in_b").alias("b")))
         if not links.isEmpty():
             merged = components(links).select(F.col("id").alias("component"), F.col("component").alias("to"))
-            groups = materialize(groups.join(merged, "component", "left").select("id", F.coalesce("to", "component").alias("component")))
+            groups = materialize(groups.join(merged.hint("merge"), "component", "left").select("id", F.coalesce("to", "component").alias("component")))
     # Copies of one text look up its group in pieces.
-    named = signed.select("digest", "piece").distinct().join(entries.join(groups, "id").select("digest", "component"), "digest")
-    grouped = signed.join(named, ["digest", "piece"]).select("id", "n_shingles", "component").unionByName(alone)
+    named = signed.select("digest", "piece").distinct().join(entries.join(groups.hint("merge"), "id").select("digest", "component").hint("merge"), "digest")
+    grouped = signed.join(named.hint("merge"), ["digest", "piece"]).select("id", "n_shingles", "component").unionByName(alone)
     return grouped.select(F.col("id").alias(id_col), "n_shingles", F.col("component").alias("component_id"))
