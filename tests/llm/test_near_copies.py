@@ -56,5 +56,19 @@ def test_pairs_grow_with_the_entries_and_not_with_their_square():
     assert len(a) < 40 and (group[a] != group[b]).all()
 
 
+def test_hubs_lead_to_the_first_place_in_few_steps():
+    region = np.repeat([3, 4, 5], [1, 9000, 20])
+    hub = dict(zip(*reversed(nc.hubs_in_order(region))))
+    assert set(range(len(region))) - set(hub) == {0, 1, 9001}
+    assert all(region[a] == region[b] and a < b for b, a in hub.items())
+    assert max(np.bincount(list(hub.values()))) <= 60
+    for place in (9000, 9020):
+        steps = 0
+        while place in hub:
+            place, steps = hub[place], steps + 1
+        assert place in (1, 9001) and steps <= 4
+    assert min(nc.hubs_in_order(region, 50)[1]) == 50
+
+
 def test_similar_sets_pass_the_sketch(spark):
     assert nc.least_agreement(100) == 96 and 45 < nc.least_agreement(75) < 60

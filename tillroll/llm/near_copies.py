@@ -24,7 +24,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.id_filters import make_filter, passes
@@ -122,6 +122,22 @@ def pairs_in_order(region: np.ndarray, group: np.ndarray, ahead: int, seen: int
     return a[near], b[near]
 
 
+def hubs_in_order(region: np.ndarray, seen: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The hub of every place from ``seen`` on, and the place; the first one of a region has none.
+
+    A hub is the place itself with the last hexadecimal digit that isn't zero set to
+    zero, counted within the region. So a few steps lead from any place to the first
+    one, and no place is the hub of many.
+    """
+    starts = np.flatnonzero(np.concatenate([[True], region[1:] != region[:-1]]))
+    start = np.repeat(starts, np.diff(np.append(starts, len(region))))
+    place = np.arange(len(region))
+    nth = place - start
+    hub = np.select([nth & low > 0 for low in (15, 255, 4095)], [nth & ~low for low in (15, 255, 4095)], 0)
+    own = (place >= seen) & (nth > 0)
+    return (start + hub)[own], place[own]
+
+
 def crowded_places(signed: DataFrame) -> DataFrame:
     """``tree``, ``region``, ``rest``, ``id`` and ``sketch`` of texts in regions that hold different sets; most texts have none."""
     regions = signed.select(F.explode("regions").alias("region"), F.xxhash64("digest").alias("own")).groupBy("region").agg(F.min("own").alias("low"), F.max("own").alias("high"))
@@ -140,12 +156,13 @@ def crowded_places(signed: DataFrame) -> DataFrame:
     return signed.select("id", "regions", "orders", "sketch").mapInArrow(run, "tree int, region long, rest binary, id long, sketch binary")
 
 
-def neighbours(places: DataFrame, ahead: int, percent: int) -> DataFrame:
+def neighbours(places: DataFrame, ahead: int, percent: int, hubs: bool = False) -> DataFrame:
     """``a``, ``b``, their groups ``in_a`` and ``in_b``, and how many values of their sketches ``agree``.
 
     The orders are dealt out by range, so a crowded region spreads over many
     tasks. The rows at both ends of every task are paired once more with those of
-    the tasks beside it.
+    the tasks beside it. With ``hubs``, texts are paired with their hubs too, so that links
+    within a large group don't form one long chain.
     """
     own = ["region", "rest", "id", "component", "sketch"]
     kind = "a long, b long, in_a long, in_b long, agree int, region long, rest binary, id long, component long, sketch binary"
@@ -168,7 +185,10 @@ def neighbours(places: DataFrame, ahead: int, percent: int) -> DataFrame:
             table = pa.Table.from_batches([*([tail] if tail else []), batch]).combine_chunks()
             region, ids, group = (table[c].to_numpy() for c in ("region", "id", "component"))
             sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(ids), -1)
-            a, b = pairs_in_order(region, group, ahead, tail.num_rows if tail else 0)
+            seen = tail.num_rows if tail else 0
+            a, b = pairs_in_order(region, group, ahead, seen)
+            if hubs:
+                a, b = (np.concatenate(both) for both in zip((a, b), hubs_in_order(region, seen)))
             for k in range(0, len(a), 100_000):
                 x, y = a[k : k + 100_000], b[k : k + 100_000]
                 unlike = sketch[x] ^ sketch[y]
@@ -222,6 +242,13 @@ def linked(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, percen
     return pairs.join(left.hint("merge"), "a").join(right.hint("merge"), "b").where(alike).select(*pairs.columns)
 
 
+def stored(rows: DataFrame, counted: Column) -> tuple[DataFrame, int]:
+    """The rows, written to the checkpoint folder, and how many of them meet a condition, counted on the way."""
+    seen = Observation()
+    kept = materialize(rows.observe(seen, F.count_if(counted).alias("n")))
+    return kept, seen.get["n"]
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` (the smallest id reachable) of every linked entry; ``links`` are pairs ``a`` and ``b``.
 
@@ -234,9 +261,10 @@ def components(links: DataFrame) -> DataFrame:
         near = both.join(known.withColumnRenamed("id", "b").hint("merge"), "b").groupBy("a").agg(F.min("component").alias("near")).withColumnRenamed("a", "id")
         lower = known.join(near.hint("merge"), "id").select("id", F.col("component").alias("old"), F.least("component", "near").alias("to"))
         jump = known.select(F.col("id").alias("to"), F.col("component").alias("further"))
-        moved = materialize(lower.join(jump.hint("merge"), "to", "left").select("id", "old", F.least("to", "further").alias("component")))
-        known = moved.select("id", "component")
-        if moved.where("old <> component").isEmpty():
+        moved = lower.join(jump.hint("merge"), "to", "left").select("id", "old", F.least("to", "further").alias("component"))
+        known, changes = stored(moved, F.col("old") != F.col("component"))
+        known = known.select("id", "component")
+        if not changes:
             return known
 
 
@@ -254,25 +282,25 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     places = materialize(crowded_places(signed))
     groups, compared, turn = entries.select("id", F.col("id").alias("component")), None, 0
     while True:
-        # One tree joins most of a large group with one pair for each text; the others add what it missed.
+        # One tree joins most of a large group with two pairs for each text; the others add what it missed.
         trees, ahead = (1, 1) if not turn else (TREES, AHEAD)
         # Only the first copy of a text has a group, so the others drop out here.
-        pairs = neighbours(materialize(places.where(F.col("tree") < trees).join(groups.hint("merge"), "id")), ahead, percent)
+        pairs = neighbours(materialize(places.where(F.col("tree") < trees).join(groups.hint("merge"), "id")), ahead, percent, hubs=not turn)
         if compared is not None:
             pairs = pairs.join(compared.hint("merge"), ["a", "b"], "left_anti")
         if 0 < turn < 3:
             # One link joins two groups, so the most alike pairs of theirs go first; later rounds compare all that are left.
             best = Window.partitionBy(F.least("in_a", "in_b"), F.greatest("in_a", "in_b")).orderBy(F.desc("agree"), "a", "b")
             pairs = pairs.withColumn("place", F.row_number().over(best)).where(F.col("place") <= 8 ** (turn - 1)).drop("place")
-        pairs = materialize(pairs)
+        pairs, found = stored(pairs, F.lit(True))
         turn += 1
-        if pairs.isEmpty():
+        if not found:
             if turn > 1:
                 break
             continue
         compared = pairs.select("a", "b") if compared is None else compared.unionByName(pairs.select("a", "b"))
-        links = materialize(linked(pairs, docs, id_col, text_col, percent).select(F.col("in_a").alias("a"), F.col("in_b").alias("b")))
-        if not links.isEmpty():
+        links, found = stored(linked(pairs, docs, id_col, text_col, percent).select(F.col("in_a").alias("a"), F.col("in_b").alias("b")), F.lit(True))
+        if found:
             merged = components(links).select(F.col("id").alias("component"), F.col("component").alias("to"))
             groups = materialize(groups.join(merged.hint("merge"), "component", "left").select("id", F.coalesce("to", "component").alias("component")))
     # Copies of one text look up its group in pieces.
