@@ -56,6 +56,20 @@ def test_pairs_grow_with_the_entries_and_not_with_their_square():
     assert len(a) < 40 and (group[a] != group[b]).all()
 
 
+def test_components_are_the_same_however_few_links_a_task_holds(spark):
+    random.seed(8)
+    links = [(k, k + 1) for k in range(0, 120)] + [(random.randrange(200, 400), random.randrange(200, 400)) for _ in range(120)] + [(500, 500)]
+    group = {i: i for pair in links for i in pair}
+    for _ in links:
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    random.shuffle(links)
+    rows = spark.createDataFrame(links, "a long, b long").repartition(6)
+    for held in (len(links), 40, 1):
+        found = nc.components(rows, len(links), held).collect()
+        assert len(found) == len(group) and {r.id: r.component for r in found} == group
+
+
 def test_hubs_lead_to_the_first_place_in_few_steps():
     region = np.repeat([3, 4, 5], [1, 9000, 20])
     hub = dict(zip(*reversed(nc.hubs_in_order(region))))

@@ -10,7 +10,7 @@ similar enough. Linked texts form groups.
 The search goes on in rounds, and only between texts that are still in different
 groups. Neighbours of one group then count as one, so texts on both sides of a
 large group come to stand side by side. A round makes at most a fixed number of
-pairs for each text, and the rounds end when no pair is left to compare. Texts
+pairs for each text, and the rounds end when one that compares all its pairs finds no link. Texts
 with equal sets are one entry from the start.
 
 All joins sort and merge: both sides grow with the texts, so none is broadcast.
@@ -36,6 +36,8 @@ TREES, SHARED, DEPTH = 16, 2, 6
 AHEAD = 8
 #: Pieces that the copies of one text are dealt to.
 PIECES = 256
+#: Links that a task holds at a time while it joins them up, 16 bytes each; a limit on memory only.
+LINKS_HELD = 1 << 20
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -249,12 +251,56 @@ def stored(rows: DataFrame, counted: Column) -> tuple[DataFrame, int]:
     return kept, seen.get["n"]
 
 
-def components(links: DataFrame) -> DataFrame:
-    """``id`` and ``component`` (the smallest id reachable) of every linked entry; ``links`` are pairs ``a`` and ``b``.
+def least_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct ids of the links between ``a`` and ``b``, and the smallest id that each one reaches."""
+    ids, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = place[: len(a)], place[len(a) :]
+    least = np.arange(len(ids))
+    while len(a):
+        low = np.minimum(least[a], least[b])
+        np.minimum.at(least, least[a], low)
+        np.minimum.at(least, least[b], low)
+        while (least != (further := least[least])).any():
+            least = further
+        open_ = least[a] != least[b]
+        a, b = a[open_], b[open_]
+    return ids, ids[least]
 
-    Each round takes the smallest component among an entry's neighbours and then
-    that component's own component, so long chains shrink by more than half.
+
+def joined_up(links: DataFrame, tasks: int, held: int) -> DataFrame:
+    """``id`` and ``component``, the smallest id that it reaches by links held by a task at one time; ids may come from several tasks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        a, b, count = [], [], 0
+
+        def flush() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([*map(pa.array, least_reachable(np.concatenate(a), np.concatenate(b)))], ["id", "component"])
+
+        for batch in batches:
+            if count and count + batch.num_rows > held:
+                yield flush()
+                a, b, count = [], [], 0
+            a.append(batch.column("a").to_numpy())
+            b.append(batch.column("b").to_numpy())
+            count += batch.num_rows
+        if count:
+            yield flush()
+
+    return links.select("a", "b").coalesce(tasks).mapInArrow(run, "id long, component long")
+
+
+def components(links: DataFrame, count: int, held: int = LINKS_HELD) -> DataFrame:
+    """``id`` and ``component`` (the smallest id reachable) of every linked entry; ``links`` are ``count`` pairs ``a`` and ``b``.
+
+    Tasks first join up the links that they hold, at most ``held`` at a time. If
+    one task can hold all, that is the result. Otherwise rounds over all tasks
+    follow: each takes the smallest component among an entry's neighbours and
+    then that component's own component, so long chains shrink by more than half.
     """
+    parts = materialize(joined_up(links, -(-count // held), held))
+    if count <= held:
+        return parts
+    links = parts.select(F.col("id").alias("a"), F.col("component").alias("b"))
     both = materialize(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     known = materialize(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("component")).withColumnRenamed("a", "id"))
     while True:
@@ -301,8 +347,11 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         compared = pairs.select("a", "b") if compared is None else compared.unionByName(pairs.select("a", "b"))
         links, found = stored(linked(pairs, docs, id_col, text_col, percent).select(F.col("in_a").alias("a"), F.col("in_b").alias("b")), F.lit(True))
         if found:
-            merged = components(links).select(F.col("id").alias("component"), F.col("component").alias("to"))
+            merged = components(links, found).select(F.col("id").alias("component"), F.col("component").alias("to"))
             groups = materialize(groups.join(merged.hint("merge"), "component", "left").select("id", F.coalesce("to", "component").alias("component")))
+        elif turn > 3:
+            # All pairs of these groups are compared, and none changed, so another round would find the same ones.
+            break
     # Copies of one text look up its group in pieces.
     named = signed.select("digest", "piece").distinct().join(entries.join(groups.hint("merge"), "id").select("digest", "component").hint("merge"), "digest")
     grouped = signed.join(named.hint("merge"), ["digest", "piece"]).select("id", "n_shingles", "component").unionByName(alone)
