@@ -8,9 +8,8 @@ hash of the key, is held out for evaluation.
 
 Features are hashed word tokens of the folded name plus the keyword rules'
 class as a weighted token, so names the labels never saw still get the rules'
-evidence; the classifier is multinomial Naive Bayes, and labelled training
-names keep their label. Both the feature
-extraction and the training run as Spark ML stages over DataFrames; scoring
+evidence; the classifier is multinomial Naive Bayes, for training names as for
+any other. Both the feature extraction and the training run as Spark ML stages over DataFrames; scoring
 every distinct stored item name is a distributed ``transform``.
 """
 
@@ -47,6 +46,7 @@ def item_label_table(feed: DataFrame) -> DataFrame:
     )
 
 
+SMOOTHING = 0.1  # little, as most words stand in one or two labelled names
 RULE_WEIGHT = 2  # the rule token is repeated so that it outweighs a single noisy word
 
 
@@ -60,7 +60,7 @@ def _with_tokens(names: DataFrame) -> DataFrame:
 def _pipeline() -> Pipeline:
     tf = HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 16)
     indexer = StringIndexer(inputCol="label_category", outputCol="label", handleInvalid="skip")
-    return Pipeline(stages=[tf, indexer, NaiveBayes(smoothing=1.0, modelType="multinomial")])
+    return Pipeline(stages=[tf, indexer, NaiveBayes(smoothing=SMOOTHING, modelType="multinomial")])
 
 
 INDEXER_STAGE = 1
@@ -68,14 +68,9 @@ INDEXER_STAGE = 1
 
 @dataclass
 class CategoryModel:
-    """Naive Bayes over name tokens, plus the labelled training names it was fitted on.
-
-    A name seen in training keeps its label (exact recall); any other name is
-    classified from its tokens and the rules' class.
-    """
+    """Naive Bayes over name tokens and the rules' class."""
 
     model: PipelineModel
-    memory: DataFrame
 
     @property
     def categories(self) -> list[str]:
@@ -83,30 +78,25 @@ class CategoryModel:
 
     def predict(self, names: DataFrame) -> DataFrame:
         """Add ``predicted_category`` to a frame with an ``item_name`` column (folded names)."""
-        to_label = IndexToString(inputCol="prediction", outputCol="nb_category", labels=self.categories)
+        to_label = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=self.categories)
         df = _with_tokens(names)
         for i, stage in enumerate(self.model.stages):
             if i != INDEXER_STAGE:
                 df = stage.transform(df)
-        scored = to_label.transform(df)
-        mem = self.memory.select("item_name", F.col("label_category").alias("_known"))
-        return scored.join(mem, "item_name", "left").withColumn(
-            "predicted_category", F.coalesce(F.col("_known"), F.col("nb_category"))
-        ).drop("_known", "nb_category", "words", "features", "rawPrediction", "probability", "prediction")
+        return to_label.transform(df).drop("words", "features", "rawPrediction", "probability", "prediction")
 
     def save(self, path: str) -> None:
         self.model.write().overwrite().save(os.path.join(path, "classifier"))
-        self.memory.write.mode("overwrite").parquet(os.path.join(path, "known_names"))
 
     @staticmethod
     def load(spark, path: str) -> "CategoryModel":
-        return CategoryModel(PipelineModel.load(os.path.join(path, "classifier")), spark.read.parquet(os.path.join(path, "known_names")))
+        return CategoryModel(PipelineModel.load(os.path.join(path, "classifier")))
 
 
 def train_category_model(labelled: DataFrame) -> CategoryModel:
     """Fit the classifier on ``item_name, label_category`` rows (training share only)."""
     train = labelled.filter(~held_out(F.col("item_name")))
-    return CategoryModel(_pipeline().fit(_with_tokens(train)), train.select("item_name", "label_category"))
+    return CategoryModel(_pipeline().fit(_with_tokens(train)))
 
 
 def learn_item_categories(items: DataFrame, feed: DataFrame, model_path: str | None = None) -> DataFrame:
