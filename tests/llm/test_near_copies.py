@@ -41,6 +41,23 @@ def test_equals_all_pairs(spark):
     assert got == dict(enumerate(direct(texts)))
 
 
+def test_copies_that_are_similar_to_their_original_only(spark):
+    """Two originals in one crowd: half of their words are the same, and each copy has changes of its own."""
+    random.seed(9)
+    some = lambda n: [f"w{random.randrange(50000)}" for _ in range(n)]
+    shared, texts = some(60), []
+    for n in (1500, 700):
+        base = shared + some(60)
+        for k in range(n):
+            own = list(base)
+            for place in random.sample(range(3, 117, 6), 3) if k != n // 2 else ():
+                own[place] = some(1)[0]
+            texts.append(" ".join(own))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.component_id for r in nc.group_near_copies(docs).collect()}
+    assert got == {i: 0 if i < 1500 else 1500 for i in range(2200)}
+
+
 def test_empty_table(spark):
     assert nc.group_near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
