@@ -12,6 +12,7 @@ from tests.test_ingest import T0, landing, line, reply
 from tests.test_layers import CORE_DDL
 from tillroll.plans import all_layers, core_layer
 from tillroll.plans import enhanced_layer as en
+from tillroll.plans.enhanced_reports import EnhancedLayer, system_stats
 from tillroll.sources.runs import committed_runs, current_rows
 
 # Made-up stored documents.
@@ -89,3 +90,12 @@ def test_all_layers_in_one_run(spark):
     assert ids() == known and len(known) == len(set(known))
     all_layers.publish_all_layers(spark, landing(spark, [("fine", "null", 9, "a")]), registry, root)
     assert {r[0]: tuple(r)[1:] for r in all_layers.layers_side_by_side(spark, root).collect()}["fine"] == (None,) * 9
+
+
+def test_statistics_do_not_parse_payloads_for_each_figure(spark):
+    receipts = stored(spark, {"a": GOOD, "b": GOOD | {"lineItems": []}, "none": None})
+    items = spark.createDataFrame([("a", "Milk", Decimal(2), Decimal(3))], "receipt_id string, product_name string, quantity decimal(8,3), line_total decimal(10,2)")
+    stats = system_stats(EnhancedLayer(receipts, spark.createDataFrame([("s", "Corner")], "id string, name string")), items)
+    assert "from_json" not in stats._jdf.queryExecution().optimizedPlan().toString()
+    row = stats.first()
+    assert (row.enhanced_receipts, row.enhanced_items, row.enhanced_stores, row.catalog_products, row.unique_dietary_tags) == (2, 2, 1, 1, 0)

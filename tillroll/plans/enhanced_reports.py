@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.rules import item_class
 from tillroll.operators import dimensions, enrich, labels
+from tillroll.session import materialize
 
 MONEY_SUM = "decimal(20,2)"
 
@@ -233,22 +234,25 @@ def tagged_purchases(layer: EnhancedLayer, tag: str = "organic", k: int = 10) ->
 
 
 def system_stats(layer: EnhancedLayer, core_items: DataFrame) -> DataFrame:
-    """One row of layer-wide counts; each figure is its own aggregate (scalar subqueries, no joins)."""
+    """One row of layer-wide counts, each its own aggregate. Payloads are parsed once and items labelled once for all of them."""
     def scalar(df: DataFrame, agg) -> F.Column:
         return df.select(agg).scalar()
 
+    layer.enhanced = materialize(layer.enhanced)
     stores = enrich.resolve_enhanced_stores(layer.enhanced)
     products = dimensions.build_product_catalog(core_items, layer.receipts)
-    tags = layer.item_labels.select(F.explode("dietary_tags").alias("t"))
+    # Every item has one row of labels, so the counts of its kinds add up to all items.
+    kinds = materialize(layer.item_labels.groupBy("category", "dietary_tags").agg(F.count(F.lit(1)).alias("n")))
+    tags = kinds.select(F.explode("dietary_tags").alias("t"))
     return layer.enhanced.agg(
         F.count(F.lit(1)).alias("enhanced_receipts"), F.avg("ai_confidence_score").cast("double").alias("avg_confidence")
     ).select(
         "enhanced_receipts",
-        scalar(layer.items, F.count(F.lit(1))).alias("enhanced_items"),
+        scalar(kinds, F.coalesce(F.sum("n"), F.lit(0)).cast("long")).alias("enhanced_items"),
         scalar(stores, F.count(F.lit(1))).alias("enhanced_stores"),
         scalar(products, F.count(F.lit(1))).alias("catalog_products"),
         "avg_confidence",
-        scalar(layer.item_labels, F.count_distinct("category")).alias("unique_categories"),
+        scalar(kinds, F.count_distinct("category")).alias("unique_categories"),
         scalar(tags, F.count_distinct("t")).alias("unique_dietary_tags"),
     )
 
