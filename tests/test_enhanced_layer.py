@@ -99,3 +99,11 @@ def test_statistics_do_not_parse_payloads_for_each_figure(spark):
     assert "from_json" not in stats._jdf.queryExecution().optimizedPlan().toString()
     row = stats.first()
     assert (row.enhanced_receipts, row.enhanced_items, row.enhanced_stores, row.catalog_products, row.unique_dietary_tags) == (2, 2, 1, 1, 0)
+
+
+def test_values_are_checked_once_for_all_tables(spark):
+    stores = spark.createDataFrame([("s", "Corner")], "id string, name string")
+    tables = en.enhanced_tables(stored(spark, {"a": GOOD, "b": GOOD | {"dateISO": None}}), stores)
+    for rows_ in tables.values():
+        assert "exists(" not in rows_._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.receipt_id for r in tables["stores"].join(tables["receipts"], "normalized_name").collect()] == ["a"]

@@ -35,7 +35,8 @@ class EnhancedTables:
 def enhanced_tables(receipts: DataFrame, stores: DataFrame, feed: DataFrame | None = None) -> dict[str, DataFrame]:
     """Enriched tables of completed ``receipts`` with a payload; ``rejects`` has those held back, with a reason."""
     enhanced = materialize(enrich.enhanced_frame(receipts, stores))
-    headers = enrich.enhanced_headers(enhanced)
+    # Every table needs to know which receipts fail, so their values are checked once.
+    headers = materialize(enrich.enhanced_headers(enhanced))
     failed = headers.where("error IS NOT NULL").select("receipt_id", "error")
     good = enhanced.join(failed, "receipt_id", "left_anti")
     feed = feed if feed is not None else receipts.sparkSession.createDataFrame([], FEED_SCHEMA)
