@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -51,3 +52,14 @@ def test_ids_cut_inside_a_character(spark, ranks):
 def test_empty_table(spark, ranks):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert byte_bpe.decode(byte_bpe.encode(none, ranks), ranks).count() == 0
+
+
+def test_a_task_leaves_no_segments_in_its_process(spark, ranks):
+    docs = spark.createDataFrame([(i, f"some words of text {i}") for i in range(40)], "doc_id long, text string").repartition(4)
+    assert byte_bpe.encode(docs, ranks).where("size(ids) > 0").count() == 40
+
+    def remembered(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": pa.array([len(byte_bpe.shared_encoder(ranks).index)], pa.int64())})
+
+    assert {r.n for r in docs.mapInArrow(remembered, "n long").collect()} == {0}
