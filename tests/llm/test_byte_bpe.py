@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 
@@ -63,3 +64,23 @@ def test_a_task_leaves_no_segments_in_its_process(spark, ranks):
             yield pa.RecordBatch.from_pydict({"n": pa.array([len(byte_bpe.shared_encoder(ranks).index)], pa.int64())})
 
     assert {r.n for r in docs.mapInArrow(remembered, "n long").collect()} == {0}
+
+
+def test_a_word_is_encoded_once_whatever_follows_it(ranks):
+    segments, per_text = byte_bpe.cut(pa.array([" word, word. word; word\n word's (word) 12word", None, "", " word"]))
+    assert per_text.tolist() == [len(segments) - 1, 0, 0, 1]
+    assert b"".join(segments.to_pylist()) == b" word, word. word; word\n word's (word) 12word word"
+    assert segments.to_pylist().count(b" word") == 6 and {b"word", b" 12", b"'s"} <= set(segments.to_pylist())
+
+
+def test_segments_are_encoded_like_the_whole_text(ranks):
+    """Every pair and triple of characters of different kinds, against the tokenizer on the whole text."""
+    kinds = ["a", "s", "Z", "7", "'", "!", "_", " ", "\n", "\x1c", "\x7f", "\x85", "\xa0", "é", "ß", "×", "\u0301", "\u2003", "\u3000", "“", "你", "٣", "😀"]
+    texts = ["".join(t) for t in itertools.product(kinds, repeat=3)]
+    encoder = byte_bpe.SegmentEncoder(ranks)
+    segments, per_text = byte_bpe.cut(pa.array(texts))
+    numbers = encoder.number(segments.dictionary.to_pylist())[segments.indices.to_numpy()]
+    ids = [encoder.ids[encoder.first[n] : encoder.first[n] + encoder.count[n]].tolist() for n in numbers]
+    parts = iter(ids)
+    for text, n in zip(texts, per_text):
+        assert sum((next(parts) for _ in range(n)), []) == encoder.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
