@@ -103,3 +103,40 @@ def test_hubs_lead_to_the_first_place_in_few_steps():
 
 def test_similar_sets_pass_the_sketch(spark):
     assert nc.least_agreement(100) == 96 and 45 < nc.least_agreement(75) < 60
+
+
+def test_sketches_leave_out_pairs_that_are_not_similar_enough(spark):
+    """Texts of 150 words with up to 29 of them changed; each change alters five shingles."""
+    random.seed(4)
+    some = lambda n: [f"w{random.randrange(50000)}" for _ in range(n)]
+    base, texts = some(150), []
+    for k in range(400):
+        own = list(base)
+        for place in random.sample(range(2, 148, 5), k % 30 if k else 0):
+            own[place] = some(1)[0]
+        texts.append(" ".join(own))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sketch = np.array([np.frombuffer(r.sketch, np.uint8) for r in nc.signatures(docs, "doc_id", "text").orderBy("id").collect()])
+    agree, near = nc.compared(np.repeat(sketch[:1], len(sketch), 0), sketch, 75)
+    sets = [{*nc.shingles(t.encode(), nc.WordHashes()).tolist()} for t in texts]
+    alike = np.array([len(sets[0] & s) / len(sets[0] | s) for s in sets])
+    assert agree[0] == 96 and near[alike >= 0.75].all() and not near[alike < 0.6].any()
+    assert (alike >= 0.75).sum() > 60 and ((alike > 0.4) & (alike < 0.6)).sum() > 50
+
+
+def test_few_pairs_beside_a_large_group(spark, monkeypatch):
+    """Half of the texts are copies of one text with a change each, the others are changed too much to be linked with it."""
+    random.seed(5)
+    some = lambda n: [f"w{random.randrange(50000)}" for _ in range(n)]
+    base, texts, made = some(150), [], []
+    for k in range(800):
+        own = list(base)
+        for place in random.sample(range(2, 148, 5), 1 if k < 400 else 8):
+            own[place] = some(1)[0]
+        texts.append(" ".join(own))
+    linked = nc.linked
+    monkeypatch.setattr(nc, "linked", lambda pairs, *more: made.append(pairs.count()) or linked(pairs, *more))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.component_id for r in nc.group_near_copies(docs).collect()}
+    assert got == {i: 0 if i < 400 else i for i in range(800)}
+    assert sum(made) < 5 * len(texts)
